@@ -15,3 +15,22 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas-UDF operators pass functions defined here to executors. Pickling
+    them by value means executors need no copy of the package installed;
+    installing it there (or passing it with --py-files) works as well.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()
