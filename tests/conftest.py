@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 
 def data_dir(scale: str) -> str:
     """Folder of the stored tables at a scale ('sf0.01', 'odd', ...)."""
-    root = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, scale)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    return path
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +29,11 @@ def spark():
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
+
+
+@pytest.fixture()
+def run_dir(spark):
+    """A fresh folder under the shared work root."""
+    from logweave.workspace import new_run_dir
+
+    return new_run_dir(spark, "test")
