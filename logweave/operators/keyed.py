@@ -57,11 +57,12 @@ def reduce_by_key(
     """Fold all rows of each key into one with a user's two-row function.
 
     `fold(a, b)` takes two rows as dicts and returns one; it must be
-    associative, as rows are folded in no fixed order. The fold runs twice:
-    first inside each input partition (one row per key per partition, the
-    map-side combine), then per key over those partial rows. A key's final
-    group therefore holds at most one row per input partition, however many
-    rows the key has.
+    associative, as rows are folded in no fixed order. The fold runs twice,
+    each time as one pass per partition over Arrow batches: first inside
+    each input partition (one row per key per partition, the map-side
+    combine), then after hash-partitioning the partial rows by key, so each
+    key's partial rows meet in one partition. A key therefore brings at most
+    one row per input partition to the second pass, however many rows it has.
     """
     schema = schema or df.schema
     cols = schema.fieldNames()
@@ -70,22 +71,14 @@ def reduce_by_key(
     def key_of(row: dict) -> tuple:
         return tuple(None if pd.isna(row[k]) else row[k] for k in key_list)
 
-    def fold_rows(rows: Iterator[dict], acc: dict) -> dict:
-        for row in rows:
-            k = key_of(row)
-            acc[k] = fold(acc[k], row) if k in acc else row
-        return acc
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for batch in batches:
-            fold_rows(batch.to_dict("records"), acc)
+            for row in batch.to_dict("records"):
+                k = key_of(row)
+                acc[k] = fold(acc[k], row) if k in acc else row
         if acc:
             yield pd.DataFrame(list(acc.values()), columns=cols)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        folded = fold_rows(pdf.to_dict("records"), {})
-        return pd.DataFrame(list(folded.values()), columns=cols)
-
-    combined = df.select(*cols).mapInPandas(partial, schema)
-    return combined.groupBy(*key_list).applyInPandas(final, schema)
+    combined = df.select(*cols).mapInPandas(fold_partition, schema)
+    return combined.repartition(*key_list).mapInPandas(fold_partition, schema)

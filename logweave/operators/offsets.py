@@ -196,9 +196,10 @@ def _counts_below(pos: DataFrame, points: DataFrame, block_size: int) -> DataFra
     none = F.lit(None).cast("long")
     marks = pts.select(*ids, *TP, "_blk", none.alias("_n"), none.alias("_mn"), none.alias("_mx"))
     both = blocks.select(none.alias("pid"), F.lit(None).cast("int").alias("side"), *TP, "_blk", "_n", "_mn", "_mx")
-    w = Window.partitionBy(*TP).orderBy("_blk")
-    before = w.rangeBetween(Window.unboundedPreceding, -1)
-    after = w.rangeBetween(1, Window.unboundedFollowing)
+    # Both frames run from the partition start, which Spark evaluates
+    # incrementally; "after" reads the blocks in descending order for that.
+    before = Window.partitionBy(*TP).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*TP).orderBy(F.col("_blk").desc()).rangeBetween(Window.unboundedPreceding, -1)
     block_level = both.unionByName(marks).select(
         *ids,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_cnt_before"),
@@ -211,9 +212,12 @@ def _counts_below(pos: DataFrame, points: DataFrame, block_size: int) -> DataFra
     row_marks = rows.select(none.alias("pid"), F.lit(None).cast("int").alias("side"), *TP, "_blk",
                             F.col("offset").alias("_at"), F.lit(1).alias("_kind"), F.col("offset").alias("_off"))
     point_marks = pts.select(*ids, *TP, "_blk", F.col("x").alias("_at"), F.lit(0).alias("_kind"), none.alias("_off"))
-    wr = Window.partitionBy(*TP, "_blk").orderBy("_at", "_kind")
-    prior = wr.rowsBetween(Window.unboundedPreceding, -1)
-    later = wr.rowsBetween(1, Window.unboundedFollowing)
+    prior = Window.partitionBy(*TP, "_blk").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        Window.partitionBy(*TP, "_blk")
+        .orderBy(F.col("_at").desc(), F.col("_kind").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     row_level = row_marks.unionByName(point_marks).select(
         *ids,
         F.coalesce(F.sum("_kind").over(prior), F.lit(0)).alias("_cnt_in"),
@@ -244,13 +248,14 @@ def range_coverage(log: DataFrame, requests: DataFrame, block_size: int = BLOCK_
         live.select(F.col("request_id").alias("pid"), F.lit(1).alias("side"), *TP, F.col("until_offset").alias("x"))
     )
     c = _counts_below(pos, points, block_size)
-    lo = c.where(F.col("side") == 0).select(
-        F.col("pid").alias("request_id"), F.col("below").alias("_below_from"), F.col("min_at_or_above").alias("_first")
-    )
-    hi = c.where(F.col("side") == 1).select(
-        F.col("pid").alias("request_id"), F.col("below").alias("_below_until"), F.col("max_below").alias("_last")
+    at_from = F.col("side") == 0
+    ends = c.groupBy(F.col("pid").alias("request_id")).agg(
+        F.max(F.when(at_from, F.col("below"))).alias("_below_from"),
+        F.max(F.when(at_from, F.col("min_at_or_above"))).alias("_first"),
+        F.max(F.when(~at_from, F.col("below"))).alias("_below_until"),
+        F.max(F.when(~at_from, F.col("max_below"))).alias("_last"),
     )
-    out = req.join(lo, "request_id", "left").join(hi, "request_id", "left")
+    out = req.join(ends, "request_id", "left")
     found = F.coalesce(F.col("_below_until") - F.col("_below_from"), F.lit(0)).cast("long")
     return out.select(
         "request_id",
@@ -269,8 +274,9 @@ def validate_requests(log: DataFrame, requests: DataFrame, block_size: int = BLO
     has exactly that topic), unknown_partition, outside_log (no stored
     offset in the range), else ok.
     """
-    topics = log.select("topic").distinct().withColumn("_topic_known", F.lit(True))
-    parts = log.select(*TP).distinct().withColumn("_part_known", F.lit(True))
+    known = log.select(*TP).distinct()
+    topics = known.select("topic").distinct().withColumn("_topic_known", F.lit(True))
+    parts = known.withColumn("_part_known", F.lit(True))
     cov = range_coverage(log, requests, block_size).select("request_id", "found")
     r = requests.select("request_id", *TP, "from_offset", "until_offset")
     joined = r.join(topics, "topic", "left").join(parts, list(TP), "left").join(cov, "request_id", "left")
