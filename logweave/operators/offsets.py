@@ -175,7 +175,8 @@ def read_ranges(log: DataFrame, ranges: DataFrame, block_size: int = BLOCK_SIZE)
     hit = join_small(tagged, blocks, [*TP, "_blk"]).where(
         (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
     )
-    return hit.select(*log.columns).dropDuplicates(["topic", "partition", "offset"])
+    # Merged ranges are disjoint, so only archive copies can repeat a record.
+    return hit.select(*log.columns).distinct()
 
 
 def _counts_below(pos: DataFrame, points: DataFrame, block_size: int) -> DataFrame:

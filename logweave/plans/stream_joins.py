@@ -12,6 +12,10 @@ from logweave.streaming.runner import SinkPaths, drain_to_files, run_to_end
 from logweave.workspace import new_run_dir
 
 
+# Tasks (and state partitions) each hot name of the flagship join is spread over.
+HOT_NAME_BUCKETS = 16
+
+
 def person_salary_join_of(log: DataFrame, **salting) -> DataFrame:
     """The person-salary join of a log (batch or stream)."""
     return joins.join_salaries_to_persons(records.salary_records(log), records.person_records(log), **salting)
@@ -22,9 +26,12 @@ def person_salary_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame
     person and salary records and inner-join them by name until the log is drained.
 
     Rows are appended to Parquet under a checkpoint; the returned DataFrame
-    reads that output back.
+    reads that output back. Names holding at least 1% of the person records
+    are found by a pre-pass over the archive and spread over
+    HOT_NAME_BUCKETS tasks of the join (and of its state).
     """
-    joined = person_salary_join_of(log_stream(spark, tables_dir))
+    hot = joins.find_hot_names(records.person_records(log_batch(spark, tables_dir)))
+    joined = person_salary_join_of(log_stream(spark, tables_dir), hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
     return drain_to_files(spark, joined, SinkPaths.under(new_run_dir(spark, "person_salary_stream_join")))
 
 

@@ -104,17 +104,23 @@ def kafka_range_options(bootstrap_servers: str, ranges: Sequence[tuple[str, int,
 
 
 def unique_records(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per log position.
-
-    Rows sharing a position are identical copies, so any copy will do.
-    Projecting to the needed columns first keeps the de-duplicating shuffle
-    narrow. On a stream this keeps every position seen in the state store.
+    """One row per log position, projected to `columns` (position columns are added).
+
+    Rows sharing a position are identical copies, so on a batch a plain
+    `distinct()` over the projected columns keeps exactly one row per
+    position; it plans a hash aggregate, which is cheaper than the sort-based
+    one `dropDuplicates` needs for a binary payload. Projecting first keeps
+    the de-duplicating shuffle narrow. On a stream, `dropDuplicates` on the
+    position keeps only position keys in the state store, not payloads.
     """
     cols = list(columns) if columns else list(LOG_SCHEMA.fieldNames())
     for c in POSITION:
         if c not in cols:
             cols.append(c)
-    return log.select(*cols).dropDuplicates(list(POSITION))
+    projected = log.select(*cols)
+    if log.isStreaming:
+        return projected.dropDuplicates(list(POSITION))
+    return projected.distinct()
 
 
 def distinct_positions(log: DataFrame) -> DataFrame:
