@@ -267,6 +267,14 @@ def top_salary_per_name(salaries: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
+def _null_safe(left_alias: str, right_alias: str, left_keys: Sequence[str], right_keys: Sequence[str]):
+    cond = None
+    for a, b in zip(left_keys, right_keys):
+        part = F.col(f"{left_alias}.{a}").eqNullSafe(F.col(f"{right_alias}.{b}"))
+        cond = part if cond is None else cond & part
+    return cond
+
+
 def left_join_composite(
     left: DataFrame,
     right: DataFrame,
@@ -274,26 +282,41 @@ def left_join_composite(
     right_keys: Sequence[str],
     right_cols: Sequence[str],
     flag: str = "has_vehicle",
+    right_unique: bool = False,
 ) -> DataFrame:
     """Left outer join on a multi-part key with null-safe equality on each part.
 
     Every left row survives; it gets one row per matching right row, or one
     row with null right columns. `flag` tells the two apart even when the
-    matched right row is itself all nulls. AQE splits skewed left partitions.
+    matched right row is itself all nulls.
+
+    With `right_unique` (one right row per key) this is a plain left outer
+    join, where AQE can split a skewed left side. Otherwise a key may hold a
+    large share of the right rows, which AQE cannot split in a left outer
+    join; the join is then built as an inner join (whose skewed partitions
+    AQE splits on either side) plus the left rows whose key has no right
+    row at all, found by an anti join against the right side's distinct keys.
     """
-    marked = right.select(*right_keys, *[c for c in right_cols if c not in right_keys], F.lit(True).alias("_present"))
     l = left.alias("l")
-    r = marked.alias("r")
-    cond = None
-    for a, b in zip(left_keys, right_keys):
-        part = F.col(f"l.{a}").eqNullSafe(F.col(f"r.{b}"))
-        cond = part if cond is None else cond & part
-    joined = l.join(r, cond, "left")
-    return joined.select(
-        *[F.col(f"l.{c}").alias(c) for c in left.columns],
-        F.col("r._present").isNotNull().alias(flag),
-        *[F.col(f"r.{c}").alias(c) for c in right_cols],
+    left_out = [F.col(f"l.{c}").alias(c) for c in left.columns]
+    if right_unique:
+        marked = right.select(*right_keys, *[c for c in right_cols if c not in right_keys], F.lit(True).alias("_present"))
+        joined = l.join(marked.alias("r"), _null_safe("l", "r", left_keys, right_keys), "left")
+        return joined.select(
+            *left_out,
+            F.col("r._present").isNotNull().alias(flag),
+            *[F.col(f"r.{c}").alias(c) for c in right_cols],
+        )
+    r = right.select(*right_keys, *[c for c in right_cols if c not in right_keys]).alias("r")
+    matched = l.join(r, _null_safe("l", "r", left_keys, right_keys), "inner").select(
+        *left_out, F.lit(True).alias(flag), *[F.col(f"r.{c}").alias(c) for c in right_cols]
+    )
+    keys = right.select(*right_keys).distinct().alias("k")
+    types = dict(right.dtypes)
+    unmatched = l.join(keys, _null_safe("l", "k", left_keys, right_keys), "left_anti").select(
+        *left_out, F.lit(False).alias(flag), *[F.lit(None).cast(types[c]).alias(c) for c in right_cols]
     )
+    return matched.unionByName(unmatched)
 
 
 def keep_first_per_key(
@@ -327,4 +350,4 @@ def left_join_first_match(
     then left-joined with null-safe key equality.
     """
     kept = keep_first_per_key(right, right_keys, order_col)
-    return left_join_composite(left, kept, left_keys, right_keys, right_cols, flag)
+    return left_join_composite(left, kept, left_keys, right_keys, right_cols, flag, right_unique=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import conform, records
 from logweave.plans.orders import enriched_people
-from logweave.plans.stream_joins import person_salary_join_of
+from logweave.plans.stream_joins import person_salary_join_of, salted_person_salary_join
 from logweave.plans.tables import log_batch, log_stream, record_schemas
 from logweave.sinks.files import write_conformed
 from logweave.streaming.runner import SinkPaths
@@ -16,7 +16,7 @@ from logweave.workspace import new_run_dir
 def person_salary_avro_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the flagship join into Avro files under person_out version 1, checkpointed."""
     schema_json = conform.registered_schema(record_schemas(spark, tables_dir), "person_out", 1)
-    joined = person_salary_join_of(log_stream(spark, tables_dir))
+    joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir))
     paths = SinkPaths.under(new_run_dir(spark, "person_salary_avro_archive"))
     return write_conformed(spark, joined, schema_json, paths, fmt="avro")
 
@@ -25,7 +25,7 @@ def person_salary_parquet_table(spark: SparkSession, tables_dir: str) -> DataFra
     """Write the flagship join as Parquet conformed to person_salary_out version 1
     (a streaming file sink, since the join is a stream)."""
     schema_json = conform.registered_schema(record_schemas(spark, tables_dir), "person_salary_out", 1)
-    joined = person_salary_join_of(log_stream(spark, tables_dir))
+    joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir))
     paths = SinkPaths.under(new_run_dir(spark, "person_salary_parquet_table"))
     return write_conformed(spark, joined, schema_json, paths, fmt="parquet")
 

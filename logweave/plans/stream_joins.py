@@ -21,17 +21,25 @@ def person_salary_join_of(log: DataFrame, **salting) -> DataFrame:
     return joins.join_salaries_to_persons(records.salary_records(log), records.person_records(log), **salting)
 
 
+def salted_person_salary_join(spark: SparkSession, tables_dir: str, log: DataFrame) -> DataFrame:
+    """The person-salary join of `log` (batch or stream) with the archive's hot names salted.
+
+    Names holding at least 1% of the person records are found by a batch
+    pre-pass over the archived log and spread over HOT_NAME_BUCKETS tasks of
+    the join, and of its state when `log` is a stream.
+    """
+    hot = joins.find_hot_names(records.person_records(log_batch(spark, tables_dir)))
+    return person_salary_join_of(log, hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
+
+
 def person_salary_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: stream the people and payroll topics from the start, map payloads to
     person and salary records and inner-join them by name until the log is drained.
 
     Rows are appended to Parquet under a checkpoint; the returned DataFrame
-    reads that output back. Names holding at least 1% of the person records
-    are found by a pre-pass over the archive and spread over
-    HOT_NAME_BUCKETS tasks of the join (and of its state).
+    reads that output back. Hot names are salted (see `salted_person_salary_join`).
     """
-    hot = joins.find_hot_names(records.person_records(log_batch(spark, tables_dir)))
-    joined = person_salary_join_of(log_stream(spark, tables_dir), hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
+    joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir))
     return drain_to_files(spark, joined, SinkPaths.under(new_run_dir(spark, "person_salary_stream_join")))
 
 
@@ -41,7 +49,11 @@ def person_salary_batch_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_person_salary_stream(
-    spark: SparkSession, log_folder: str, paths: SinkPaths, file_glob: str | None = None
+    spark: SparkSession,
+    log_folder: str,
+    paths: SinkPaths,
+    file_glob: str | None = None,
+    hot_names=(),
 ) -> DataFrame:
     """One run of the flagship join over a log folder into `paths`; returns the output so far.
 
@@ -51,7 +63,8 @@ def run_person_salary_stream(
     from logweave.sources.log import stream_archived_log
 
     log = stream_archived_log(spark, log_folder, file_glob=file_glob)
-    return drain_to_files(spark, person_salary_join_of(log), paths)
+    joined = person_salary_join_of(log, hot_names=list(hot_names), salt_buckets=HOT_NAME_BUCKETS)
+    return drain_to_files(spark, joined, paths)
 
 
 def sql_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +121,7 @@ def console_batch_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the query's progress reports.
     """
     run_dir = new_run_dir(spark, "console_batch_echo")
-    joined = person_salary_join_of(log_stream(spark, tables_dir))
+    joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir))
     query = run_to_end(start_console(joined, f"{run_dir}/checkpoint"))
     rows = [
         (int(p["batchId"]), int(p["numInputRows"]), int((p.get("sink") or {}).get("numOutputRows", -1)))
