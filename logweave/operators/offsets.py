@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.common import join_small
+from logweave.operators.ordered import running_sums
 from logweave.sources.log import distinct_positions
 
 TP = ("topic", "partition")
@@ -124,21 +125,28 @@ def merge_ranges(requests: DataFrame) -> DataFrame:
 
     Empty and inverted ranges are ignored. Ranges that overlap or touch
     merge. `requests` counts the input ranges in each merged range.
-    Classic gaps-and-islands: sorted by start, a range opens a new island
-    when it starts after every earlier range has ended.
+
+    A sweep line: each range adds +1 at its start and -1 at its end, starts
+    sorting before ends at the same offset so touching ranges merge. A merged
+    range begins where the running total leaves 0 and ends where it returns
+    to 0. Both running totals (coverage, then the count of merged-range
+    starts, which numbers them) are computed with `running_sums`, so no
+    topic partition's requests are ordered in a single task.
     """
-    live = requests.where(F.col("from_offset") < F.col("until_offset")).select(*TP, "from_offset", "until_offset")
-    order = Window.partitionBy(*TP).orderBy("from_offset", "until_offset")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = live.withColumn("_reach", F.max("until_offset").over(earlier)).withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("from_offset") > F.col("_reach")), 1).otherwise(0)
+    live = requests.where(F.col("from_offset") < F.col("until_offset"))
+    events = live.select(*TP, F.col("from_offset").alias("_at"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")).unionByName(
+        live.select(*TP, F.col("until_offset").alias("_at"), F.lit(1).alias("_kind"), F.lit(-1).alias("_delta"))
     )
-    islands = flagged.withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return islands.groupBy(*TP, "_island").agg(
-        F.min("from_offset").alias("from_offset"),
-        F.max("until_offset").alias("until_offset"),
-        F.count(F.lit(1)).alias("requests"),
-    ).drop("_island")
+    covered = running_sums(events, TP, ["_at", "_kind"], ["_delta"])
+    opens = ((F.col("_delta") == 1) & (F.col("_delta_run") == 1)).cast("int")
+    # Among events at one offset, the start that opens a range must be numbered first.
+    starts = covered.withColumn("_opens", opens).withColumn("_later", 1 - F.col("_opens"))
+    numbered = running_sums(starts, TP, ["_at", "_kind", "_later"], ["_opens"])
+    return numbered.groupBy(*TP, "_opens_run").agg(
+        F.min(F.when(F.col("_kind") == 0, F.col("_at"))).alias("from_offset"),
+        F.max(F.when(F.col("_kind") == 1, F.col("_at"))).alias("until_offset"),
+        F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).cast("long").alias("requests"),
+    ).drop("_opens_run")
 
 
 def _blocks_of_ranges(ranges: DataFrame, extents: DataFrame, block_size: int) -> DataFrame:
