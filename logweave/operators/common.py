@@ -11,15 +11,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition where each key part matches when both are equal or both null."""
-    cond = None
-    for lc, rc in pairs:
-        part = left[lc].eqNullSafe(right[rc])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -1,6 +1,5 @@
 """Joins: the literal batch rows, null-key rules and the name join's edge cases."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import joins, records

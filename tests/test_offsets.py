@@ -10,7 +10,6 @@ from logweave.schemas import REPLAY_REQUEST_SCHEMA
 from logweave.sources.log import assign_offsets
 from tests.helpers import T0, log_rows
 
-import datetime as dt
 
 
 def sample_log(spark, seed=7):

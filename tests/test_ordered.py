@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from logweave.operators.offsets import merge_ranges
 from logweave.operators.ordered import running_sums
 from logweave.schemas import REPLAY_REQUEST_SCHEMA
