@@ -105,19 +105,21 @@ def sql_join_salaries_to_persons(spark: SparkSession, salaries: DataFrame, perso
     return spark.sql(PERSON_SALARY_JOIN_SQL)
 
 
-def find_hot_names(persons: DataFrame, min_share: float = 0.01, max_names: int = 64) -> list[str]:
-    """Names holding at least `min_share` of the person records, most frequent first.
+def find_hot_names(names: DataFrame, column: str = "namePerson", min_share: float = 0.01, max_names: int = 64) -> list[str]:
+    """Values of `column` holding at least `min_share` of the rows, most frequent first.
 
-    At most 1 / min_share names can qualify, and at most `max_names` are
-    returned, so the list brought to the driver is small by construction.
+    Used to choose names to salt, so counting raw rows (archive copies
+    included) is precise enough and needs no de-duplicating shuffle. At most
+    1 / min_share values can qualify and at most `max_names` are returned,
+    so the list brought to the driver is small by construction.
     """
-    named = persons.where(F.col("namePerson").isNotNull())
-    counts = named.groupBy("namePerson").agg(F.count(F.lit(1)).alias("_n"))
+    named = names.where(F.col(column).isNotNull())
     total = named.count()
     if total == 0:
         return []
+    counts = named.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") >= F.lit(max(1.0, min_share * total))).orderBy(F.col("_n").desc()).limit(max_names)
-    return [r["namePerson"] for r in hot.collect()]
+    return [r[column] for r in hot.collect()]
 
 
 RAW_JOIN_COLUMNS = (

@@ -22,6 +22,11 @@ def person_salary_join_of(log: DataFrame, **salting) -> DataFrame:
     return joins.join_salaries_to_persons(records.salary_records(log), records.person_records(log), **salting)
 
 
+def person_names(log: DataFrame) -> DataFrame:
+    """The person topic's payloads as names, one row per stored row (copies included)."""
+    return log.where(F.col("topic") == F.lit(records.PERSON_TOPIC)).select(F.col("value").cast("string").alias("name"))
+
+
 def salted_person_salary_join(spark: SparkSession, tables_dir: str, log: DataFrame) -> DataFrame:
     """The person-salary join of `log` (batch or stream) with the archive's hot names salted.
 
@@ -29,7 +34,7 @@ def salted_person_salary_join(spark: SparkSession, tables_dir: str, log: DataFra
     pre-pass over the archived log and spread over HOT_NAME_BUCKETS tasks of
     the join, and of its state when `log` is a stream.
     """
-    hot = joins.find_hot_names(records.person_records(log_batch(spark, tables_dir)))
+    hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
     return person_salary_join_of(log, hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
 
 

@@ -12,6 +12,10 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
       shuffle partitions and splits skewed join partitions.
     * The RocksDB state store keeps the unbounded stream-join and
       de-duplication state on local disk instead of the JVM heap.
+    * Scan splits and post-shuffle partitions of about 256 MB keep each task's
+      share of a wide payload column well inside executor memory.
+    * Changelog checkpointing makes each micro-batch commit upload only the
+      state changes, not state snapshots.
     * Session time is UTC, the time zone of the log's timestamps.
     * `shuffle_partitions` also fixes the state partitioning of a stream at
       its first start; choose it for the largest expected state.
@@ -21,8 +25,11 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }

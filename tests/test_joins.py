@@ -143,3 +143,10 @@ def test_fanout_counts_pairs(spark):
     log = name_log(spark)
     out = {r.name: r for r in joins.join_fanout_by_name(records.person_records(log), records.salary_records(log)).collect()}
     assert out["Ann"].pairs == 6 and out[""].pairs == 1 and "ann" not in out
+
+
+def test_hot_names_are_the_frequent_ones(spark):
+    names = spark.createDataFrame([("Ann",)] * 30 + [("Bo",)] * 3 + [(None,)] * 50 + [(f"n{i}",) for i in range(67)], "name string")
+    assert joins.find_hot_names(names, "name", min_share=0.1) == ["Ann"]
+    assert joins.find_hot_names(names, "name", min_share=0.02, max_names=1) == ["Ann"]
+    assert joins.find_hot_names(names.where("name IS NULL"), "name") == []
