@@ -10,7 +10,7 @@ from logweave.plans import log_reports, offsets as offset_jobs, records as recor
 from logweave.plans.stream_joins import run_person_salary_stream
 from logweave.sources.log import stream_archived_log
 from logweave.streaming.batches import audit_offsets, drain_updates, read_batches
-from logweave.streaming.runner import SinkPaths, run_to_end
+from logweave.streaming.runner import SinkPaths, drain_to_files, run_to_end
 from tests.conftest import data_dir
 from tests.helpers import log_rows, write_log
 
@@ -92,3 +92,37 @@ def test_topic_stream_scan_equals_archive_rows(spark):
     a = record_jobs.topic_stream_scan(spark, tables)
     b = log_reports.log_archive_load(spark, tables).where("topic = 'payroll'")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_time_bounded_stream_keeps_late_pairs(spark, run_dir):
+    import random
+
+    from logweave.operators import joins, records as rec
+
+    rnd = random.Random(9)
+    files = [[], [], [], []]
+    for i in range(240):
+        topic = rnd.choice(["people", "payroll"])
+        name = rnd.choice([b"A", b"B", b"C"])
+        arrival = rnd.randrange(4)
+        # Record time grows with arrival; one in ten records is up to six hours late.
+        secs = arrival * 4 * 3600 + rnd.randint(0, 4 * 3600)
+        if rnd.random() < 0.1:
+            secs -= rnd.randint(60, 6 * 3600)
+        files[arrival].append((topic, 0, i, name, None, secs))
+    for n, rows in enumerate(files):
+        write_log(log_rows(spark, rows), f"{run_dir}/in/f{n}")
+
+    def sides(log):
+        s = rec.topic_records(log, "payroll", ("value", "timestamp")).select(
+            "partition", "offset", F.lit(1).alias("amount"), F.col("value").cast("string").alias("name"),
+            F.col("timestamp").alias("ts"))
+        p = rec.topic_records(log, "people", ("value", "timestamp")).select(
+            "partition", "offset", F.lit(1).alias("age"), F.lit("id").alias("id"),
+            F.col("value").cast("string").alias("namePerson"), F.lit(1).alias("versionNumber"), F.col("timestamp").alias("ts"))
+        return s, p
+
+    stream = stream_archived_log(spark, f"{run_dir}/in/*", max_files_per_trigger=1)
+    streamed = drain_to_files(spark, joins.time_bounded_join(*sides(stream)), SinkPaths.under(run_dir))
+    batch = joins.time_bounded_join(*sides(spark.read.parquet(f"{run_dir}/in/*")))
+    assert as_multiset(streamed) == as_multiset(batch) and batch.count() > 0
