@@ -18,6 +18,7 @@ def field_texts(schema_json: Column | str) -> Column:
 
 
 def field_name(field: Column) -> Column:
+    """The field's name."""
     return F.get_json_object(field, "$.name")
 
 

@@ -30,6 +30,7 @@ def enrich_people(people: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def enriched_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored person row with at most one vehicle of its key."""
     return enrich_people(order_people(spark, tables_dir), order_vehicles(spark, tables_dir))
 
 

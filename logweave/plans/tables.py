@@ -18,6 +18,7 @@ LOG_TABLE = "log_records"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a stored table lies in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -31,6 +32,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, declared=None) -
 
 
 def log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived log as a batch, under the declared log schema."""
     return read_log(spark, table_path(tables_dir, LOG_TABLE))
 
 
@@ -40,20 +42,25 @@ def log_stream(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 
 def order_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch person records under their declared stored schema."""
     return read_table(spark, tables_dir, "order_people", ORDER_PEOPLE_SCHEMA)
 
 
 def order_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch vehicle records under their declared stored schema."""
     return read_table(spark, tables_dir, "order_vehicles", ORDER_VEHICLES_SCHEMA)
 
 
 def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to re-read offset ranges, under their declared schema."""
     return read_table(spark, tables_dir, "replay_requests", REPLAY_REQUEST_SCHEMA)
 
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker offset snapshots, under their declared schema."""
     return read_table(spark, tables_dir, "partition_offsets", PARTITION_OFFSETS_SCHEMA)
 
 
 def record_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry of output record schemas, under its declared schema."""
     return read_table(spark, tables_dir, "record_schemas", RECORD_SCHEMAS_SCHEMA)

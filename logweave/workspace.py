@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
+    """The shared work folder of the session, from spark.checkpoint.dir or the context's checkpoint folder."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
