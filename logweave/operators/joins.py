@@ -98,8 +98,23 @@ INNER JOIN persons p ON s.name = p.nameperson
 """
 
 
-def sql_join_salaries_to_persons(spark: SparkSession, salaries: DataFrame, persons: DataFrame) -> DataFrame:
-    """The person-salary join from SQL text over two named temporary views."""
+# The same join over views that carry a salt column for hot names.
+SALTED_PERSON_SALARY_JOIN_SQL = PERSON_SALARY_JOIN_SQL.rstrip() + " AND s._salt = p._salt\n"
+
+
+def sql_join_salaries_to_persons(
+    spark: SparkSession,
+    salaries: DataFrame,
+    persons: DataFrame,
+    hot_names: Sequence[str] = (),
+    salt_buckets: int = 1,
+) -> DataFrame:
+    """The person-salary join from SQL text over two named temporary views
+    (hot names salted as in `join_salaries_to_persons`)."""
+    if hot_names and salt_buckets > 1:
+        _salt(salaries, "name", hot_names, salt_buckets, spread=False).createOrReplaceTempView("salary")
+        _salt(persons, "namePerson", hot_names, salt_buckets, spread=True).createOrReplaceTempView("persons")
+        return spark.sql(SALTED_PERSON_SALARY_JOIN_SQL)
     salaries.createOrReplaceTempView("salary")
     persons.createOrReplaceTempView("persons")
     return spark.sql(PERSON_SALARY_JOIN_SQL)
@@ -184,6 +199,8 @@ def time_bounded_join(
     persons: DataFrame,
     bound: str = "1 hour",
     max_lateness: str = "12 hours",
+    hot_names: Sequence[str] = (),
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """Person-salary join of records whose log timestamps lie within `bound` of each other.
 
@@ -191,7 +208,12 @@ def time_bounded_join(
     `max_lateness`, so the join can drop state once no partner can still
     match. A record later than `max_lateness` behind the newest record seen
     would be dropped; the default allows twice the lateness the log shows.
+    Hot names are salted as in `join_salaries_to_persons`.
     """
+    salted = bool(hot_names) and salt_buckets > 1
+    if salted:
+        salaries = _salt(salaries, "name", hot_names, salt_buckets, spread=False)
+        persons = _salt(persons, "namePerson", hot_names, salt_buckets, spread=True)
     if salaries.isStreaming:
         salaries = salaries.withWatermark("ts", max_lateness)
     if persons.isStreaming:
@@ -203,6 +225,8 @@ def time_bounded_join(
         & (F.col("s.ts") >= F.col("p.ts") - F.expr(f"INTERVAL {bound}"))
         & (F.col("s.ts") <= F.col("p.ts") + F.expr(f"INTERVAL {bound}"))
     )
+    if salted:
+        cond = cond & (F.col("s._salt") == F.col("p._salt"))
     return s.join(p, cond, "inner").select(
         *[F.col(f"s.{c}").alias(c) for c in ("amount", "name")],
         *[F.col(f"p.{c}").alias(c) for c in ("age", "id", "namePerson", "versionNumber")],

@@ -74,7 +74,10 @@ def run_person_salary_stream(
 def sql_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship join written as SQL over the streaming views `salary` and `persons`."""
     log = log_stream(spark, tables_dir)
-    joined = joins.sql_join_salaries_to_persons(spark, records.salary_records(log), records.person_records(log))
+    hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
+    joined = joins.sql_join_salaries_to_persons(
+        spark, records.salary_records(log), records.person_records(log), hot, HOT_NAME_BUCKETS
+    )
     return drain_to_files(spark, joined, SinkPaths.under(new_run_dir(spark, "sql_stream_join")))
 
 
@@ -102,7 +105,8 @@ def time_bounded_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     persons = p.select("partition", "offset", d["age"].alias("age"), F.lit("id").alias("id"),
                        F.col("value").cast("string").alias("namePerson"),
                        d["versionNumber"].alias("versionNumber"), F.col("timestamp").alias("ts"))
-    joined = joins.time_bounded_join(salaries, persons, bound="1 hour")
+    hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
+    joined = joins.time_bounded_join(salaries, persons, bound="1 hour", hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
     return drain_to_files(spark, joined, SinkPaths.under(new_run_dir(spark, "time_bounded_stream_join")))
 
 

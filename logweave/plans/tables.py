@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, declared=None) -
     if declared is None:
         return spark.read.parquet(path)
     check_schema(spark.read.parquet(path).schema, declared, f"table {name}")
-    return spark.read.schema(declared).parquet(path)
+    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
 
 def log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,12 +103,12 @@ class SchemaMismatchError(ValueError):
 def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> None:
     """Raise SchemaMismatchError unless `actual` has exactly the declared names and types.
 
-    Nullability is not compared: Parquet files mark every column nullable.
+    Column order is not compared (a table partitioned by a column lists it
+    last), nor nullability (Parquet files mark every column nullable).
     """
-    got = [(f.name, f.dataType) for f in actual.fields]
-    want = [(f.name, f.dataType) for f in declared.fields]
+    got = sorted((f.name, f.dataType.simpleString()) for f in actual.fields)
+    want = sorted((f.name, f.dataType.simpleString()) for f in declared.fields)
     if got != want:
         raise SchemaMismatchError(
-            f"{what}: expected columns {[(n, t.simpleString()) for n, t in want]}, "
-            f"found {[(n, t.simpleString()) for n, t in got]}"
+            f"{what}: expected columns {want}, found {got}"
         )

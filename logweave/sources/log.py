@@ -18,10 +18,14 @@ from logweave.schemas import LOG_SCHEMA, POSITION, check_schema
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch-read an archived log, rejecting files whose columns or types differ from the log schema."""
+    """Batch-read an archived log, rejecting files whose columns or types differ from the log schema.
+
+    `path` may be a file, a folder of files, or a folder partitioned by topic
+    (topic=<name>/...), in which case a topic filter reads only that topic's folder.
+    """
     stored = spark.read.parquet(path)
     check_schema(stored.schema, LOG_SCHEMA, f"log at {path}")
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.fieldNames())
 
 
 def stream_archived_log(

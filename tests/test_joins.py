@@ -150,3 +150,18 @@ def test_hot_names_are_the_frequent_ones(spark):
     assert joins.find_hot_names(names, "name", min_share=0.1) == ["Ann"]
     assert joins.find_hot_names(names, "name", min_share=0.02, max_names=1) == ["Ann"]
     assert joins.find_hot_names(names.where("name IS NULL"), "name") == []
+
+
+def test_salted_sql_and_time_bounded_joins_give_the_same_pairs(spark):
+    log = name_log(spark)
+    s, p = records.salary_records(log), records.person_records(log)
+    plain = sorted(joins.sql_join_salaries_to_persons(spark, s, p).collect())
+    assert sorted(joins.sql_join_salaries_to_persons(spark, s, p, ["Ann"], 4).collect()) == plain
+    st = records.topic_records(log, "payroll", ("value", "timestamp")).select(
+        "partition", "offset", F.lit(1).alias("amount"), F.col("value").cast("string").alias("name"), F.col("timestamp").alias("ts"))
+    pt = records.topic_records(log, "people", ("value", "timestamp")).select(
+        "partition", "offset", F.lit(1).alias("age"), F.lit("id").alias("id"),
+        F.col("value").cast("string").alias("namePerson"), F.lit(1).alias("versionNumber"), F.col("timestamp").alias("ts"))
+    assert sorted(joins.time_bounded_join(st, pt, hot_names=["Ann"], salt_buckets=4).collect()) == sorted(
+        joins.time_bounded_join(st, pt).collect()
+    )

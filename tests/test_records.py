@@ -63,7 +63,10 @@ def test_string_scan_matches_python_decoding(spark):
         f"SELECT DISTINCT topic, \"partition\", \"offset\", \"key\", \"value\" FROM '{tables}/log_records.parquet' "
         "WHERE topic IN ('people', 'payroll')"
     ).fetchall()
-    dec = lambda b: None if b is None else bytes(b).decode("utf-8", "replace")
+
+    def dec(b):
+        return None if b is None else bytes(b).decode("utf-8", "replace")
+
     assert got == {(t, p, o): (dec(k), dec(v)) for t, p, o, k, v in rows}
 
 
@@ -120,3 +123,16 @@ def test_read_log_rejects_other_layouts(spark, run_dir):
     spark.range(3).write.parquet(f"{run_dir}/bad")
     with pytest.raises(SchemaMismatchError):
         read_log(spark, f"{run_dir}/bad")
+
+
+def test_read_log_accepts_a_topic_partitioned_archive(spark, run_dir):
+    from logweave.plans.log_reports import load_archive
+
+    tables = data_dir("odd")
+    loaded = load_archive(spark, f"{tables}/log_records.parquet", f"{run_dir}/archive")
+    again = read_log(spark, f"{run_dir}/archive")
+    assert again.columns == loaded.columns
+    people = again.where("topic = 'people'")
+    plan = people._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan
+    assert people.count() == loaded.where("topic = 'people'").count()
