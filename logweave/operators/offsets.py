@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.common import join_small
+from logweave.operators.common import first_by_order, join_small
 from logweave.operators.ordered import running_sums
 from logweave.sources.log import distinct_positions
 
@@ -298,3 +298,30 @@ def validate_requests(log: DataFrame, requests: DataFrame, block_size: int = BLO
         .otherwise("ok")
     )
     return joined.select("request_id", status.alias("status"))
+
+
+def archive_lag(log: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per topic partition in the broker snapshots: how far the archive trails the latest snapshot.
+
+    archived_until is the largest archived offset + 1 (null when the
+    partition has no archived record); lag_offsets = end_offset of the
+    latest snapshot minus archived_until, or minus log_start_offset when
+    nothing is archived. Offsets include control records and gaps, so the
+    lag counts offsets, not records. The largest offset is a plain
+    aggregate, combined before the shuffle.
+    """
+    latest = first_by_order(
+        snapshots,
+        list(TP),
+        [-F.unix_micros(F.col("snapshot_at"))],
+        ["snapshot_at", "log_start_offset", "end_offset"],
+    )
+    tops = log.groupBy(*TP).agg((F.max("offset") + 1).alias("archived_until"))
+    out = latest.join(tops, list(TP), "left")
+    return out.select(
+        *TP,
+        "snapshot_at",
+        "end_offset",
+        "archived_until",
+        (F.col("end_offset") - F.coalesce(F.col("archived_until"), F.col("log_start_offset"))).alias("lag_offsets"),
+    )
