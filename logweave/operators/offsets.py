@@ -120,20 +120,52 @@ def archive_completeness(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_ranges(requests: DataFrame) -> DataFrame:
+# Largest number of ranges of one topic partition that is merged by a window
+# in a single task; above it the distributed sweep line is used.
+MERGE_WINDOW_MAX_ROWS = 5_000_000
+
+
+def merge_ranges(requests: DataFrame, window_max_rows: int = MERGE_WINDOW_MAX_ROWS) -> DataFrame:
     """Merge half-open ranges per (topic, partition) into maximal disjoint ranges.
 
     Empty and inverted ranges are ignored. Ranges that overlap or touch
     merge. `requests` counts the input ranges in each merged range.
 
-    A sweep line: each range adds +1 at its start and -1 at its end, starts
+    The largest topic partition's range count is checked first. Up to
+    `window_max_rows` ranges, a window orders each topic partition's ranges
+    in one task (cheap, bounded by the check). Beyond it, a distributed
+    sweep line splits every topic partition over many tasks.
+    """
+    live = requests.where(F.col("from_offset") < F.col("until_offset")).select(*TP, "from_offset", "until_offset")
+    largest = live.groupBy(*TP).count().agg(F.max("count")).first()[0]
+    if largest is not None and largest > window_max_rows:
+        return _merge_by_sweep(live)
+    return _merge_by_window(live)
+
+
+def _merge_by_window(live: DataFrame) -> DataFrame:
+    """Gaps and islands: sorted by start, a range opens a new merged range when it
+    starts after every earlier range of its topic partition has ended."""
+    order = Window.partitionBy(*TP).orderBy("from_offset", "until_offset")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = live.withColumn("_reach", F.max("until_offset").over(earlier)).withColumn(
+        "_new", F.when(F.col("_reach").isNull() | (F.col("from_offset") > F.col("_reach")), 1).otherwise(0)
+    )
+    islands = flagged.withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return islands.groupBy(*TP, "_island").agg(
+        F.min("from_offset").alias("from_offset"),
+        F.max("until_offset").alias("until_offset"),
+        F.count(F.lit(1)).alias("requests"),
+    ).drop("_island")
+
+
+def _merge_by_sweep(live: DataFrame) -> DataFrame:
+    """A sweep line: each range adds +1 at its start and -1 at its end, starts
     sorting before ends at the same offset so touching ranges merge. A merged
     range begins where the running total leaves 0 and ends where it returns
     to 0. Both running totals (coverage, then the count of merged-range
     starts, which numbers them) are computed with `running_sums`, so no
-    topic partition's requests are ordered in a single task.
-    """
-    live = requests.where(F.col("from_offset") < F.col("until_offset"))
+    topic partition's ranges are ordered in a single task."""
     events = live.select(*TP, F.col("from_offset").alias("_at"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")).unionByName(
         live.select(*TP, F.col("until_offset").alias("_at"), F.lit(1).alias("_kind"), F.lit(-1).alias("_delta"))
     )
