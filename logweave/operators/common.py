@@ -11,27 +11,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def store_table(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet in a fresh folder under the shared work root and read it back.
-
-    This cuts the lineage: later actions read the stored rows instead of
-    recomputing them, and a lost executor cannot force a recomputation.
-    """
-    from logweave.workspace import new_run_dir
-
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
-    store_first: bool = False,
 ) -> DataFrame:
     """Join `big` with a side expected to be small, broadcasting it only when it is.
 
@@ -39,14 +24,7 @@ def join_small(
     input, so the count is cheap). Up to `max_rows` rows it is broadcast and
     the big side is joined where it lies, without a shuffle; beyond that
     the join is left to the planner (sort-merge or shuffled hash with AQE).
-
-    With `store_first`, the small side is first written as a table in a
-    fresh folder under the shared work root and read back, so that a small
-    side derived from the big input is computed once, not once for the count
-    and again for the join.
     """
-    if store_first:
-        small = store_table(small, "join_side")
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
