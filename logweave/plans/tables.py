@@ -16,6 +16,11 @@ from logweave.sources.log import read_log, stream_archived_log
 
 LOG_TABLE = "log_records"
 
+# Files read per micro-batch when a job drains an archive as a stream. Each
+# batch commits on its own, so a failure repeats at most one batch, and
+# state grows batch by batch instead of in one step.
+FILES_PER_BATCH = 1000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a stored table lies in a tables folder."""
@@ -37,7 +42,9 @@ def log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_stream(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """The archived log as a stream (the folder may hold other tables; only the log file is read)."""
+    """The archived log as a stream (the folder may hold other tables; only the log file is read),
+    at most FILES_PER_BATCH files per micro-batch unless `max_files_per_trigger` is given."""
+    kw.setdefault("max_files_per_trigger", FILES_PER_BATCH)
     return stream_archived_log(spark, tables_dir, file_glob=f"{LOG_TABLE}.parquet", **kw)
 
 

@@ -59,19 +59,25 @@ def kafka_stream_options(
     topics: Sequence[str],
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options for `readStream.format("kafka")` subscribing to `topics` from the earliest offset.
 
     failOnDataLoss=false lets the stream continue when retention or
     compaction removed offsets it was about to read. No consumer group
     commits offsets: progress lives in the query checkpoint only.
+    `max_offsets_per_trigger` bounds each micro-batch when a large backlog
+    is drained.
     """
-    return {
+    opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true" if fail_on_data_loss else "false",
     }
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
 
 
 def stream_kafka_log(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str], **kw) -> DataFrame:

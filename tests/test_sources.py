@@ -28,6 +28,10 @@ def test_kafka_range_read_options():
         kafka_range_options("b:1", [("t", 0, 0, 1), ("t", 0, 5, 6)])
 
 
+def test_kafka_backlog_is_drained_in_bounded_batches():
+    assert kafka_stream_options("b:1", ["t"], max_offsets_per_trigger=500000)["maxOffsetsPerTrigger"] == "500000"
+
+
 def test_record_table_keeps_rows_as_stored(spark):
     tables = data_dir("odd")
     df = orders.record_table_load(spark, tables)
