@@ -32,8 +32,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, declared=None) -
     path = table_path(tables_dir, name)
     if declared is None:
         return spark.read.parquet(path)
-    check_schema(spark.read.parquet(path).schema, declared, f"table {name}")
-    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, declared, f"table {name}")
+    return stored.select(*declared.fieldNames())
 
 
 def log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.parquet(path)
     check_schema(stored.schema, LOG_SCHEMA, f"log at {path}")
-    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.fieldNames())
+    return stored.select(*LOG_SCHEMA.fieldNames())
 
 
 def stream_archived_log(
