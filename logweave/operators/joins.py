@@ -44,11 +44,23 @@ def _salt(df: DataFrame, name_col: str, hot_names: Sequence[str], buckets: int,
     return df.withColumn("_salt", F.explode(salts))
 
 
+def _drop_copies_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Remove repeated copies of a record from a batch side about to be joined on `key`.
+
+    The side is hash-partitioned by the join key once; copies are identical
+    rows with the same key, so `distinct()` finds them inside those
+    partitions and the join reuses the partitioning: one shuffle per side
+    instead of one to drop copies and another to join.
+    """
+    return df.repartition(*key).distinct()
+
+
 def join_salaries_to_persons(
     salaries: DataFrame,
     persons: DataFrame,
     hot_names: Sequence[str] = (),
     salt_buckets: int = 1,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Inner join of salary and person records on name = namePerson; many-to-many.
 
@@ -60,17 +72,30 @@ def join_salaries_to_persons(
     its join work in one task. Names listed in `hot_names` are spread over
     `salt_buckets` tasks: the person rows of such a name are dealt over the
     salts and the salary rows copied to each, which yields exactly the same
-    pairs. The hot list can come from `join_fanout_by_name`.
+    pairs. The hot list can come from `find_hot_names`.
+
+    With `drop_copies`, the sides may still hold repeated archive copies
+    of a record (see `records.person_records(unique=False)`); they are
+    removed on the way into the join (`_drop_copies_by_key`).
     """
     s, p = salaries, persons
-    cond_extra = []
-    if hot_names and salt_buckets > 1:
+    streaming = s.isStreaming or p.isStreaming
+    if drop_copies and streaming:
+        # On a stream, copies are dropped by position in the state store,
+        # before salting copies salary rows once per salt.
+        s = s.dropDuplicates(["partition", "offset"])
+        p = p.dropDuplicates(["partition", "offset"])
+    salted = bool(hot_names) and salt_buckets > 1
+    if salted:
         s = _salt(s, "name", hot_names, salt_buckets, spread=False)
         p = _salt(p, "namePerson", hot_names, salt_buckets, spread=True)
+    if drop_copies and not streaming:
+        s = _drop_copies_by_key(s, ["name", "_salt"] if salted else ["name"])
+        p = _drop_copies_by_key(p, ["namePerson", "_salt"] if salted else ["namePerson"])
     s = s.alias("s")
     p = p.alias("p")
     cond = F.col("s.name") == F.col("p.namePerson")
-    if hot_names and salt_buckets > 1:
+    if salted:
         cond = cond & (F.col("s._salt") == F.col("p._salt"))
     joined = s.join(p, cond, "inner")
     return joined.select(

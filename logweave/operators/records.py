@@ -28,9 +28,16 @@ VERSION_MAX = 100
 AMOUNT_MAX = 40
 
 
-def topic_records(log: DataFrame, topic: str, columns=("value",)) -> DataFrame:
-    """Records of one topic (exact name), one row per position."""
-    return unique_records(log.where(F.col("topic") == F.lit(topic)), ["topic", "partition", "offset", *columns])
+def topic_records(log: DataFrame, topic: str, columns=("value",), unique: bool = True) -> DataFrame:
+    """Records of one topic (exact name), one row per position.
+
+    With `unique=False` archive copies are kept (a consumer that removes
+    them later, such as the name join, can do it without another shuffle).
+    """
+    rows = log.where(F.col("topic") == F.lit(topic))
+    if not unique:
+        return rows.select("topic", "partition", "offset", *columns)
+    return unique_records(rows, ["topic", "partition", "offset", *columns])
 
 
 def draw_columns(seed: int = DEFAULT_SEED):
@@ -42,10 +49,13 @@ def draw_columns(seed: int = DEFAULT_SEED):
     }
 
 
-def person_records(log: DataFrame, topic: str = PERSON_TOPIC, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Person records of a topic: partition, offset, age, id, namePerson, versionNumber."""
+def person_records(
+    log: DataFrame, topic: str = PERSON_TOPIC, seed: int = DEFAULT_SEED, unique: bool = True
+) -> DataFrame:
+    """Person records of a topic: partition, offset, age, id, namePerson, versionNumber
+    (archive copies kept when `unique=False`; they are identical rows)."""
     d = draw_columns(seed)
-    return topic_records(log, topic).select(
+    return topic_records(log, topic, unique=unique).select(
         "partition",
         "offset",
         d["age"].alias("age"),
@@ -55,10 +65,13 @@ def person_records(log: DataFrame, topic: str = PERSON_TOPIC, seed: int = DEFAUL
     )
 
 
-def salary_records(log: DataFrame, topic: str = SALARY_TOPIC, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Salary records of a topic: partition, offset, amount, name."""
+def salary_records(
+    log: DataFrame, topic: str = SALARY_TOPIC, seed: int = DEFAULT_SEED, unique: bool = True
+) -> DataFrame:
+    """Salary records of a topic: partition, offset, amount, name
+    (archive copies kept when `unique=False`; they are identical rows)."""
     d = draw_columns(seed)
-    return topic_records(log, topic).select(
+    return topic_records(log, topic, unique=unique).select(
         "partition",
         "offset",
         d["amount"].alias("amount"),

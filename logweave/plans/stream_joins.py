@@ -18,8 +18,11 @@ HOT_NAME_BUCKETS = 16
 
 
 def person_salary_join_of(log: DataFrame, **salting) -> DataFrame:
-    """The person-salary join of a log (batch or stream)."""
-    return joins.join_salaries_to_persons(records.salary_records(log), records.person_records(log), **salting)
+    """The person-salary join of a log (batch or stream); archive copies are dropped
+    on the way into the join, in the join's own shuffle."""
+    return joins.join_salaries_to_persons(
+        records.salary_records(log, unique=False), records.person_records(log, unique=False), drop_copies=True, **salting
+    )
 
 
 def person_names(log: DataFrame) -> DataFrame:

@@ -165,3 +165,19 @@ def test_salted_sql_and_time_bounded_joins_give_the_same_pairs(spark):
     assert sorted(joins.time_bounded_join(st, pt, hot_names=["Ann"], salt_buckets=4).collect()) == sorted(
         joins.time_bounded_join(st, pt).collect()
     )
+
+
+def test_dropping_copies_inside_the_join_shuffle(spark, run_dir):
+    from logweave.plans.stream_joins import person_salary_join_of
+    from logweave.sources.log import stream_archived_log
+    from logweave.streaming.runner import SinkPaths, drain_to_files
+    from tests.helpers import write_log
+
+    log = name_log(spark)
+    expect = sorted(joins.join_salaries_to_persons(records.salary_records(log), records.person_records(log)).collect())
+    for salting in ({}, {"hot_names": ["Ann"], "salt_buckets": 3}):
+        assert sorted(person_salary_join_of(log, **salting).collect()) == expect
+    write_log(log, f"{run_dir}/in/a")
+    stream = stream_archived_log(spark, f"{run_dir}/in/a")
+    streamed = drain_to_files(spark, person_salary_join_of(stream, hot_names=["Ann"], salt_buckets=3), SinkPaths.under(run_dir))
+    assert sorted(streamed.collect()) == expect
