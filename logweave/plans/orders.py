@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logweave.functions import text
 from logweave.operators import joins, keyed, records
 from logweave.plans.tables import order_people, order_vehicles
+from logweave.schemas import PERSON_SCHEMA, check_schema
 from logweave.sinks.files import write_text_lines
 from logweave.workspace import new_run_dir
 
@@ -102,7 +103,9 @@ def composite_key_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch person records under the declared person schema (name, age, version, orderId)."""
-    return order_people(spark, tables_dir).select("name", "age", "version", F.col("order_id").alias("orderId"))
+    people = order_people(spark, tables_dir).select("name", "age", "version", F.col("order_id").alias("orderId"))
+    check_schema(people.schema, PERSON_SCHEMA, "person records")
+    return people
 
 
 def smaller_vehicle(a: dict, b: dict) -> dict:

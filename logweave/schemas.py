@@ -47,12 +47,6 @@ ORDER_VEHICLES_SCHEMA = T.StructType(
     ]
 )
 
-# Stream person record, columns in bean (alphabetical) order.
-STREAM_PERSON_COLUMNS = ("age", "id", "namePerson", "versionNumber")
-
-# Salary record, columns in bean (alphabetical) order.
-SALARY_COLUMNS = ("amount", "name")
-
 # Half-open offset range [fromOffset, untilOffset) of one topic partition.
 OFFSET_RANGE_SCHEMA = T.StructType(
     [

@@ -26,16 +26,16 @@ def enrich(left, right):
 
 
 def test_literal_rows_keep_first_then_left_join(spark):
-    p = people(spark, [("martin", 1, 2, "3"), ("stef", 2, 1, "2")])
+    p = people(spark, [("ada", 1, 2, "3"), ("bo", 2, 1, "2")])
     v = vehicles(spark, [("car", 2, "3"), ("car2", 2, "4"), ("car3", 1, "4"), ("car4", 2, "3")])
     got = {(r.orderId, r.version, r.name, r.age, r.vehicleName) for r in enrich(p, v).collect()}
-    assert got == {("3", 2, "martin", 1, "car"), ("2", 1, "stef", 2, None)}
+    assert got == {("3", 2, "ada", 1, "car"), ("2", 1, "bo", 2, None)}
     kept = joins.keep_first_per_key(v, ["orderId", "carVersion"], "vehicleName")
     assert sorted(r.vehicleName for r in kept.collect()) == ["car", "car2", "car3"]
 
 
 def test_left_join_without_keep_first_repeats_matches(spark):
-    p = people(spark, [("martin", 1, 2, "3"), ("stef", 2, 1, "2")])
+    p = people(spark, [("ada", 1, 2, "3"), ("bo", 2, 1, "2")])
     v = vehicles(spark, [("car", 2, "3"), ("car2", 2, "4"), ("car3", 1, "4"), ("car4", 2, "3")])
     out = joins.left_join_composite(p, v, ["orderId", "version"], ["orderId", "carVersion"], ["vehicleName"])
     assert out.count() == 3
@@ -75,6 +75,7 @@ def name_log(spark):
 def test_name_join_semantics(spark):
     log = name_log(spark)
     out = joins.join_salaries_to_persons(records.salary_records(log), records.person_records(log))
+    assert tuple(out.columns) == joins.PERSON_SALARY_COLUMNS
     names = sorted(r.name for r in out.collect())
     assert names == [""] + ["Ann"] * 6
 
