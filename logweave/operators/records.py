@@ -79,6 +79,33 @@ def salary_records(
     )
 
 
+def timed_salary_records(log: DataFrame, topic: str = SALARY_TOPIC, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Salary records with their log timestamp as `ts`: partition, offset, amount, name, ts."""
+    d = draw_columns(seed)
+    return topic_records(log, topic, ("value", "timestamp")).select(
+        "partition",
+        "offset",
+        d["amount"].alias("amount"),
+        as_text("value").alias("name"),
+        F.col("timestamp").alias("ts"),
+    )
+
+
+def timed_person_records(log: DataFrame, topic: str = PERSON_TOPIC, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Person records with their log timestamp as `ts`:
+    partition, offset, age, id, namePerson, versionNumber, ts."""
+    d = draw_columns(seed)
+    return topic_records(log, topic, ("value", "timestamp")).select(
+        "partition",
+        "offset",
+        d["age"].alias("age"),
+        F.lit("id").alias("id"),
+        as_text("value").alias("namePerson"),
+        d["versionNumber"].alias("versionNumber"),
+        F.col("timestamp").alias("ts"),
+    )
+
+
 def raw_payloads(log: DataFrame, topic: str = SALARY_TOPIC) -> DataFrame:
     """A topic's payloads as text, unchanged: partition, offset, value."""
     return topic_records(log, topic).select("partition", "offset", as_text("value").alias("value"))

@@ -100,14 +100,8 @@ def time_bounded_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship join restricted to records within one hour of each other, on streams
     with watermarks so that join state can be dropped."""
     log = log_stream(spark, tables_dir)
-    s = records.topic_records(log, records.SALARY_TOPIC, ("value", "timestamp"))
-    p = records.topic_records(log, records.PERSON_TOPIC, ("value", "timestamp"))
-    d = records.draw_columns()
-    salaries = s.select("partition", "offset", d["amount"].alias("amount"),
-                        F.col("value").cast("string").alias("name"), F.col("timestamp").alias("ts"))
-    persons = p.select("partition", "offset", d["age"].alias("age"), F.lit("id").alias("id"),
-                       F.col("value").cast("string").alias("namePerson"),
-                       d["versionNumber"].alias("versionNumber"), F.col("timestamp").alias("ts"))
+    salaries = records.timed_salary_records(log)
+    persons = records.timed_person_records(log)
     hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
     joined = joins.time_bounded_join(salaries, persons, bound="1 hour", hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
     return drain_to_files(spark, joined, SinkPaths.under(new_run_dir(spark, "time_bounded_stream_join")))
