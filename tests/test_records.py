@@ -136,3 +136,17 @@ def test_read_log_accepts_a_topic_partitioned_archive(spark, run_dir):
     plan = people._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(topic" in plan
     assert people.count() == loaded.where("topic = 'people'").count()
+
+
+def test_typed_map_runs_on_a_stream(spark, run_dir):
+    from logweave.sources.log import stream_archived_log, unique_records
+    from logweave.streaming.runner import SinkPaths, drain_to_files
+    from tests.helpers import write_log
+
+    # Names made up for the test; the second is not valid UTF-8 on purpose.
+    log = log_rows(spark, [("people", 0, 1, b"  ann   lee "), ("people", 0, 2, b"b\xffx"), ("people", 0, 3, None)])
+    write_log(log, f"{run_dir}/in/a")
+    stream = unique_records(stream_archived_log(spark, f"{run_dir}/in/a"), ["topic", "partition", "offset", "value"])
+    out = drain_to_files(spark, records.typed_map(stream, record_jobs.clean_names, record_jobs.CLEAN_NAME_SCHEMA), SinkPaths.under(run_dir))
+    got = {r.offset: (r.name, r.clean_name) for r in out.collect()}
+    assert got == {1: ("  ann   lee ", "Ann Lee"), 2: ("b�x", None), 3: (None, None)}
