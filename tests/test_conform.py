@@ -16,6 +16,7 @@ PERSON_OUT = json.dumps({"type": "record", "name": "p", "fields": [
     {"name": "id", "type": "string"}, {"name": "age", "type": "int"},
     {"name": "nameperson", "type": "string"}, {"name": "version_number", "type": "int"}]})
 
+# Join rows below (names, ages, amounts) are made up for the tests.
 JOINED = "amount int, name string, age int, id string, namePerson string, versionNumber int"
 
 

@@ -7,6 +7,7 @@ from logweave.sources.log import stream_archived_log
 from logweave.streaming.runner import SinkPaths, drain_to_files
 from tests.helpers import log_rows, write_log
 
+# Every person, vehicle and name in this file is made up for the tests.
 PERSONS = "name string, age int, version int, orderId string"
 VEHICLES = "vehicleName string, carVersion int, orderId string"
 

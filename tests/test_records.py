@@ -16,6 +16,9 @@ from tests.conftest import data_dir
 from tests.helpers import log_rows
 
 
+# Payloads built in this file are made up for the tests; b"\xff" is invalid UTF-8 on purpose.
+
+
 def test_cast_keeps_bytes_and_consumer_decoding_replaces_them(spark):
     df = spark.createDataFrame([(bytearray(b"a\xff"),)], "b binary")
     r = df.select(F.hex(as_text("b").cast("binary")).alias("raw"), utf8_text("b").alias("txt")).first()

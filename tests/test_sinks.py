@@ -8,6 +8,9 @@ from logweave.streaming.runner import run_to_end
 from tests.helpers import log_rows, write_log
 
 
+# Rows built here are made up for the tests.
+
+
 def test_row_callback_sees_every_row_once_batch_and_stream(spark, run_dir):
     seen = spark.sparkContext.accumulator(0)
 

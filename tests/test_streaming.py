@@ -15,6 +15,9 @@ from tests.conftest import data_dir
 from tests.helpers import log_rows, write_log
 
 
+# Names in the small logs below are made up for the tests.
+
+
 def test_restart_appends_only_new_pairs(spark, run_dir):
     paths = SinkPaths.under(run_dir)
     write_log(log_rows(spark, [("payroll", 0, 1, b"A"), ("people", 0, 1, b"A")]), f"{run_dir}/in/a")
