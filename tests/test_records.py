@@ -153,3 +153,13 @@ def test_typed_map_runs_on_a_stream(spark, run_dir):
     out = drain_to_files(spark, records.typed_map(stream, record_jobs.clean_names, record_jobs.CLEAN_NAME_SCHEMA), SinkPaths.under(run_dir))
     got = {r.offset: (r.name, r.clean_name) for r in out.collect()}
     assert got == {1: ("  ann   lee ", "Ann Lee"), 2: ("b�x", None), 3: (None, None)}
+
+
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_drop_copies_keeps_one_row_per_position(spark, limit):
+    from logweave.sources.log import drop_copies
+
+    log = read_log(spark, f"{data_dir('odd')}/log_records.parquet")
+    got = drop_copies(log, max_broadcast_rows=limit)
+    assert got.count() == log.distinct().count() == log.select("topic", "partition", "offset").distinct().count()
+    assert got.exceptAll(log.distinct()).count() == 0
