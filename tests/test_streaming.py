@@ -129,3 +129,23 @@ def test_time_bounded_stream_keeps_late_pairs(spark, run_dir):
     streamed = drain_to_files(spark, joins.time_bounded_join(*sides(stream)), SinkPaths.under(run_dir))
     batch = joins.time_bounded_join(*sides(spark.read.parquet(f"{run_dir}/in/*")))
     assert as_multiset(streamed) == as_multiset(batch) and batch.count() > 0
+
+
+def test_one_failing_query_leaves_the_other_untouched(spark, run_dir):
+    from logweave.streaming.apps import run_independent
+    from logweave.streaming.batches import start_per_batch
+
+    write_log(log_rows(spark, [("t", 0, o, b"v") for o in range(5)]), f"{run_dir}/in/a")
+
+    def good():
+        return start_per_batch(stream_archived_log(spark, f"{run_dir}/in/a"), SinkPaths.under(run_dir, "good"), lambda b, _i: b)
+
+    def bad():
+        def fail(batch, _i):
+            raise ValueError("made-up failure for the test")
+
+        return start_per_batch(stream_archived_log(spark, f"{run_dir}/in/a"), SinkPaths.under(run_dir, "bad"), fail)
+
+    errors = run_independent(spark, {"good": good, "bad": bad})
+    assert errors["good"] is None and errors["bad"] is not None
+    assert read_batches(spark, SinkPaths.under(run_dir, "good").output).count() == 5
