@@ -5,7 +5,8 @@
 
 JOB is the name of a job function in `logweave.plans` (for example
 person_salary_stream_join or offset_gap_report); TABLES_DIR holds the input
-tables as <name>.parquet; the result is written to OUTPUT (overwritten).
+tables as <name>.parquet; the result is written to OUTPUT, which must not
+exist yet.
 Settings come from the submitting command; unset ones from
 `logweave.session.recommended_conf`, except the shuffle partition count,
 which is kept unless --shuffle-partitions is given.
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         if key == "spark.sql.shuffle.partitions" or key not in explicit:
             spark.conf.set(key, value)
     result = find_job(args.job)(spark, args.tables_dir)
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.format(args.format).save(args.output)
     return 0
 
 

@@ -1,6 +1,7 @@
 """Writing records conformed to a registered schema, as batch files or a stream.
 
-A batch DataFrame replaces the folder's contents (overwrite). A streaming
+A batch DataFrame is written to a folder that must not exist yet, so
+nothing already stored is replaced; each job run writes to a fresh folder. A streaming
 DataFrame goes to a streaming file sink with a checkpoint, which appends
 each micro-batch exactly once and lets a restarted query continue.
 """
@@ -30,7 +31,7 @@ def write_conformed(
     paths: SinkPaths,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Conform `df` to the schema, write it (batch: overwrite; stream: checkpointed
+    """Conform `df` to the schema, write it (batch: into a new folder; stream: checkpointed
     file sink run to the end of its input) and return the written files read back."""
     conformed = conform_to_schema(df, schema_json)
     spark_fmt, options = _format_options(fmt, schema_json)
@@ -38,5 +39,5 @@ def write_conformed(
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one string column as text files, one value per line (overwrite)."""
-    df.select(column).write.mode("overwrite").text(path)
+    """Write one string column as text files, one value per line, into a new folder."""
+    df.select(column).write.text(path)

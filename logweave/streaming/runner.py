@@ -89,13 +89,14 @@ def drain_to_files(
 ) -> DataFrame:
     """Run a stream to the end of its available input into files and read the files back.
 
-    Batch input is written with a plain overwrite instead, so callers can
-    pass either kind of DataFrame.
+    Batch input is written with a plain batch write instead, so callers can
+    pass either kind of DataFrame. The output folder must not exist yet for
+    batch input; nothing already stored is replaced.
     """
     if df.isStreaming:
         run_to_end(start_file_sink(df, paths, fmt, options))
     else:
-        writer = df.write.mode("overwrite").format(fmt)
+        writer = df.write.format(fmt)
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save(paths.output)

@@ -149,3 +149,15 @@ def test_one_failing_query_leaves_the_other_untouched(spark, run_dir):
     errors = run_independent(spark, {"good": good, "bad": bad})
     assert errors["good"] is None and errors["bad"] is not None
     assert read_batches(spark, SinkPaths.under(run_dir, "good").output).count() == 5
+
+
+def test_per_batch_output_is_never_taken_over_by_a_new_query(spark, run_dir):
+    import pytest
+
+    write_log(log_rows(spark, [("t", 0, o, b"v") for o in range(3)]), f"{run_dir}/in/a")
+    paths = SinkPaths.under(run_dir, "audit")
+    run_to_end(audit_offsets(stream_archived_log(spark, f"{run_dir}/in/a"), paths))
+    run_to_end(audit_offsets(stream_archived_log(spark, f"{run_dir}/in/a"), paths))
+    with pytest.raises(ValueError, match="another run"):
+        audit_offsets(stream_archived_log(spark, f"{run_dir}/in/a"), SinkPaths(paths.output, f"{run_dir}/new_checkpoint"))
+    assert read_batches(spark, paths.output).count() == 1
