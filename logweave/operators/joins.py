@@ -50,9 +50,13 @@ def _drop_copies_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     The side is hash-partitioned by the join key once; copies are identical
     rows with the same key, so `distinct()` finds them inside those
     partitions and the join reuses the partitioning: one shuffle per side
-    instead of one to drop copies and another to join.
+    instead of one to drop copies and another to join. A side read from a
+    table marked as one row per position needs only the repartition.
     """
-    return df.repartition(*key).distinct()
+    from logweave.sources.log import is_marked_unique
+
+    partitioned = df.repartition(*key)
+    return partitioned if is_marked_unique(df) else partitioned.distinct()
 
 
 def join_salaries_to_persons(

@@ -18,6 +18,11 @@ LOG_SCHEMA = T.StructType(
 # Columns that identify one log record.
 POSITION = ("topic", "partition", "offset")
 
+# Column-metadata key on `offset` stating that the table holds one row per
+# position. Parquet keeps column metadata with the schema, so a table written
+# with it (a loaded archive) is read back with it.
+UNIQUE_POSITIONS = "logweave.unique_positions"
+
 # Batch person record (the stored column order_id is read as orderId).
 PERSON_SCHEMA = T.StructType(
     [

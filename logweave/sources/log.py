@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.schemas import LOG_SCHEMA, POSITION, check_schema
+from logweave.schemas import LOG_SCHEMA, POSITION, UNIQUE_POSITIONS, check_schema
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -113,6 +113,24 @@ def kafka_range_options(bootstrap_servers: str, ranges: Sequence[tuple[str, int,
     }
 
 
+def mark_unique(log: DataFrame) -> DataFrame:
+    """State, in the `offset` column's metadata, that `log` holds one row per position.
+
+    Only mark a table known to be free of copies (the output of
+    `drop_copies`). A union of marked tables may hold copies again, so do
+    not mark, or keep marks through, unions of overlapping logs.
+    """
+    meta = {**log.schema["offset"].metadata, UNIQUE_POSITIONS: True}
+    return log.withColumn("offset", F.col("offset").alias("offset", metadata=meta))
+
+
+def is_marked_unique(df: DataFrame) -> bool:
+    """True when `df` is a batch whose `offset` column carries the one-row-per-position mark."""
+    if df.isStreaming or "offset" not in df.columns:
+        return False
+    return bool(df.schema["offset"].metadata.get(UNIQUE_POSITIONS, False))
+
+
 def unique_records(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per log position, projected to `columns` (position columns are added).
 
@@ -128,6 +146,8 @@ def unique_records(log: DataFrame, columns: Sequence[str] | None = None) -> Data
         if c not in cols:
             cols.append(c)
     projected = log.select(*cols)
+    if is_marked_unique(log):
+        return projected
     if log.isStreaming:
         return projected.dropDuplicates(list(POSITION))
     return projected.distinct()
@@ -148,7 +168,7 @@ def drop_copies(log: DataFrame, max_broadcast_rows: int = COPIED_BROADCAST_MAX_R
     only rows at copied positions go through a de-duplicating shuffle.
     Otherwise every row is shuffled as in `unique_records`.
     """
-    if log.isStreaming:
+    if log.isStreaming or is_marked_unique(log):
         return unique_records(log)
     from logweave.workspace import new_run_dir
 
@@ -165,7 +185,8 @@ def drop_copies(log: DataFrame, max_broadcast_rows: int = COPIED_BROADCAST_MAX_R
 
 def distinct_positions(log: DataFrame) -> DataFrame:
     """The distinct (topic, partition, offset) triples of a log."""
-    return log.select(*POSITION).distinct()
+    positions = log.select(*POSITION)
+    return positions if is_marked_unique(log) else positions.distinct()
 
 
 def assign_offsets(
