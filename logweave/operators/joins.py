@@ -158,12 +158,16 @@ def find_hot_names(names: DataFrame, column: str = "namePerson", min_share: floa
     so the list brought to the driver is small by construction.
     """
     named = names.where(F.col(column).isNotNull())
-    total = named.count()
+    # One aggregation gives each value's count and, in the rollup's total
+    # row, the number of rows; the total is the largest count, so it is
+    # always among the max_names + 1 largest.
+    counts = named.rollup(column).agg(F.count(F.lit(1)).alias("_n"), F.grouping(column).alias("_total"))
+    top = counts.orderBy(F.col("_n").desc()).limit(max_names + 1).collect()
+    total = next((r["_n"] for r in top if r["_total"] == 1), 0)
     if total == 0:
         return []
-    counts = named.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= F.lit(max(1.0, min_share * total))).orderBy(F.col("_n").desc()).limit(max_names)
-    return [r[column] for r in hot.collect()]
+    floor = max(1.0, min_share * total)
+    return [r[column] for r in top if r["_total"] == 0 and r["_n"] >= floor][:max_names]
 
 
 RAW_JOIN_COLUMNS = (
