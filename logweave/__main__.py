@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files logweave.zip -m logweave JOB TABLES_DIR OUTPUT [--format parquet]
+    spark-submit --py-files logweave.zip logweave/__main__.py JOB TABLES_DIR OUTPUT [--format parquet]
     python -m logweave JOB TABLES_DIR OUTPUT
 
 JOB is the name of a job function in `logweave.plans` (for example
