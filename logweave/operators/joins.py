@@ -208,19 +208,35 @@ JOIN persons p ON e.value = p.namePerson
 """
 
 
-def join_raw_payloads_to_persons(spark: SparkSession, payloads: DataFrame, persons: DataFrame) -> DataFrame:
-    """Raw payload text joined to person records on value = namePerson, from SQL over named views."""
+def join_raw_payloads_to_persons(
+    spark: SparkSession, payloads: DataFrame, persons: DataFrame, drop_copies: bool = False
+) -> DataFrame:
+    """Raw payload text joined to person records on value = namePerson, from SQL over named views.
+
+    With `drop_copies` (batch sides that may hold archive copies), each side
+    is partitioned by its join key and de-duplicated there, and the join
+    reuses that partitioning.
+    """
+    if drop_copies:
+        payloads = _drop_copies_by_key(payloads, ["value"])
+        persons = _drop_copies_by_key(persons, ["namePerson"])
     payloads.createOrReplaceTempView("exampledata")
     persons.createOrReplaceTempView("persons")
     return spark.sql(RAW_PAYLOAD_JOIN_SQL)
 
 
-def join_then_filter(persons: DataFrame, payloads: DataFrame, condition: str = "namePerson == value") -> DataFrame:
+def join_then_filter(
+    persons: DataFrame, payloads: DataFrame, condition: str = "namePerson == value", drop_copies: bool = False
+) -> DataFrame:
     """Join with no condition, then keep the pairs passing a SQL-text filter.
 
     The optimizer moves an equality filter into the join, so the plan is an
     equi-join and the full pairing is never built. `explain()` shows it.
+    With `drop_copies`, archive copies are removed inside the join's shuffle.
     """
+    if drop_copies:
+        persons = _drop_copies_by_key(persons, ["namePerson"])
+        payloads = _drop_copies_by_key(payloads, ["value"])
     p = persons.withColumnRenamed("partition", "person_partition").withColumnRenamed("offset", "person_offset")
     r = payloads.withColumnRenamed("partition", "value_partition").withColumnRenamed("offset", "value_offset")
     joined = p.join(r).where(condition)

@@ -106,9 +106,10 @@ def timed_person_records(log: DataFrame, topic: str = PERSON_TOPIC, seed: int =
     )
 
 
-def raw_payloads(log: DataFrame, topic: str = SALARY_TOPIC) -> DataFrame:
-    """A topic's payloads as text, unchanged: partition, offset, value."""
-    return topic_records(log, topic).select("partition", "offset", as_text("value").alias("value"))
+def raw_payloads(log: DataFrame, topic: str = SALARY_TOPIC, unique: bool = True) -> DataFrame:
+    """A topic's payloads as text, unchanged: partition, offset, value
+    (archive copies kept when `unique=False`; they are identical rows)."""
+    return topic_records(log, topic, unique=unique).select("partition", "offset", as_text("value").alias("value"))
 
 
 def decoded_payloads(log: DataFrame, topic: str | None = None) -> DataFrame:

@@ -49,3 +49,11 @@ def test_top_keys_limit_before_the_shuffle(static_plans):
 def test_keep_first_combines_before_the_shuffle(static_plans):
     plan = physical(orders.first_row_per_key(static_plans, data_dir("sf0.01")))
     assert "partial_min" in plan
+
+
+def test_raw_payload_joins_shuffle_each_side_once(static_plans):
+    from logweave.plans import stream_joins as jobs
+
+    for job in (jobs.raw_payload_person_join, jobs.join_where_filter):
+        plan = physical(job(static_plans, data_dir("sf0.01")))
+        assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2, job.__name__
