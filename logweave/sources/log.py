@@ -81,9 +81,22 @@ def kafka_stream_options(
 
 
 def stream_kafka_log(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str], **kw) -> DataFrame:
-    """Subscribe to Kafka topics as an unbounded table in the log schema."""
+    """Subscribe to Kafka topics as an unbounded table in the log schema.
+
+    Needs Spark's Kafka connector (the spark-sql-kafka package matching the
+    Spark version) on the classpath.
+    """
     opts = kafka_stream_options(bootstrap_servers, topics, **kw)
-    return spark.readStream.format("kafka").options(**opts).load().select(*LOG_SCHEMA.fieldNames())
+    try:
+        stream = spark.readStream.format("kafka").options(**opts).load()
+    except Exception as e:
+        if "kafka" in str(e).lower() and "data source" in str(e).lower():
+            raise RuntimeError(
+                "Spark's Kafka connector is not on the classpath; add the spark-sql-kafka package "
+                "for this Spark version (for example with --packages)"
+            ) from e
+        raise
+    return stream.select(*LOG_SCHEMA.fieldNames())
 
 
 def kafka_range_options(bootstrap_servers: str, ranges: Sequence[tuple[str, int, int, int]]) -> dict[str, str]:

@@ -37,3 +37,16 @@ def test_record_table_keeps_rows_as_stored(spark):
     df = orders.record_table_load(spark, tables)
     assert df.columns == ["name", "age", "version", "orderId"]
     assert df.count() == spark.read.parquet(f"{tables}/order_people.parquet").count()
+
+
+def test_missing_kafka_connector_is_named(spark):
+    from logweave.schemas import LOG_SCHEMA
+    from logweave.sources.log import stream_kafka_log
+
+    try:
+        stream = stream_kafka_log(spark, "broker:9092", ["people"])
+    except RuntimeError as e:
+        assert "Kafka connector" in str(e)
+    else:
+        # With the connector installed, the stream is declared in the log schema.
+        assert stream.columns == LOG_SCHEMA.fieldNames()
