@@ -95,20 +95,26 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Bl
         first = last
 
 
-def words_of(block: Block, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the white-space separated words of a block, and per text the number of words before it.
+@dataclass
+class Words:
+    """Words of a block: hash and byte range of each; text r has the words bounds[r] : bounds[r + 1]."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
 
-    Words of text r are hashes[bounds[r] : bounds[r + 1]]. With `lower`, A-Z count as a-z.
-    """
-    data = _ASCII_LOWER[block.data] if lower else block.data
+def words_of(block: Block) -> Words:
+    """White-space separated words of a block, with A-Z taken as a-z."""
+    data = _ASCII_LOWER[block.data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
-    edge = inside[1:] != inside[:-1]
-    # A text's end also ends a word when the next text starts with one.
-    joints = block.ends[1:-1]
-    joints = joints[(joints > 0) & (joints < len(data))]
-    joints = np.unique(joints[inside[joints] & inside[joints + 1]])
-    edges = np.sort(np.concatenate([np.flatnonzero(edge), joints, joints]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    # The end of a text also ends a word when the next text starts with one.
+    joints = np.unique(block.ends[1:-1])
+    joints = joints[inside[joints] & inside[joints + 1]]
+    if len(joints):
+        edges = np.sort(np.concatenate([edges, joints, joints]))
     starts, ends = edges[0::2], edges[1::2]
-    hashes = SpanHasher(BYTE_CODES[data]).spans(starts, ends)
-    return hashes, np.searchsorted(starts, block.ends)
+    return Words(SpanHasher(BYTE_CODES[data]).spans(starts, ends), starts, ends, np.searchsorted(starts, block.ends))

@@ -7,6 +7,7 @@ no task ever gathers all its occurrences.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -117,3 +118,38 @@ def merged(at: np.ndarray, length: np.ndarray, mark: int) -> list[tuple[int, int
         return []
     cut = np.flatnonzero(start[1:] > end[:-1])
     return list(zip(start[np.append(0, cut + 1)].tolist(), end[np.append(cut, len(end) - 1)].tolist(), strict=True))
+
+
+RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
+
+def without_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
+    """`keyed` without doc and mark, as a struct `row`, with the remaining bytes of its text as `kept` and their figures."""
+    columns = [c for c in keyed.columns if c not in ("doc", "mark")]
+    own = F.struct(*columns).alias("row")
+    joined = keyed.select("doc", "mark", "text", own).join(spans, "doc", "left").select("mark", "text", "row", "spans")
+    out = "row " + keyed.select(own).schema["row"].dataType.simpleString() + ", kept binary, " + RESULT
+
+    def cut(batches):
+        for batch in batches:
+            mark, text = batch.column("mark").to_pylist(), batch.column("text").cast(pa.large_binary())
+            rows = []
+            for i, spans in enumerate(batch.column("spans")):
+                data = text[i].as_py() or b""
+                gone = []
+                if spans.is_valid:
+                    found = spans.values
+                    gone = merged(found.field("at").to_numpy(), found.field("length").to_numpy(), mark[i])
+                kept, last = [], 0
+                for start, end in gone:
+                    kept.append(data[last:start])
+                    last = end
+                left = b"".join([*kept, data[last:]])
+                rows.append((left, len(data), len(data) - len(left), len(gone), hashlib.sha256(left).hexdigest()))
+            kept, *numbers = zip(*rows, strict=True) if rows else [()] * 5
+            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+            arrays = [pa.array(c, t) for c, t in zip((kept, *numbers), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays],
+                                             names=["row", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return joined.mapInArrow(cut, out)

@@ -15,7 +15,6 @@ Each step settles repeats inside a task before it shuffles (see `repeats`).
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +24,14 @@ from pyspark.sql import functions as F
 
 from logweave.llm.hashing import BYTE_CODES, SpanHasher, mix, text_blocks
 from logweave.llm.repeats import (
-    GROUP_ROWS,
-    SPANS,
     document_key,
     gathered,
     later_occurrences,
     later_than_first,
-    merged,
     spans_by_document,
     table,
     text_mark,
+    without_spans,
 )
 from logweave.llm.staging import staged
 
@@ -173,9 +170,6 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.unionByName(partly)
 
 
-RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-
-
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every row of `documents` (doc_id, text and any others) with `kept`, its text's remaining bytes,
     and n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256.
@@ -186,38 +180,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = documents.withColumns({"doc": document_key(), "mark": text_mark()})
     inner = keyed.select("doc", "mark", "text")
     spans = spans_by_document(repeated_spans(inner, length))
-    return _without_spans(keyed, spans)
-
-
-def _without_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
-    columns = [c for c in keyed.columns if c not in ("doc", "mark")]
-    own = F.struct(*columns).alias("row")
-    joined = keyed.select("doc", "mark", "text", own).join(spans, "doc", "left").select("mark", "text", "row", "spans")
-    out = "row " + keyed.select(own).schema["row"].dataType.simpleString() + ", kept binary, " + RESULT
-
-    def cut(batches):
-        for batch in batches:
-            mark, text = batch.column("mark").to_pylist(), batch.column("text").cast(pa.large_binary())
-            rows = []
-            for i, spans in enumerate(batch.column("spans")):
-                data = text[i].as_py() or b""
-                gone = []
-                if spans.is_valid:
-                    found = spans.values
-                    gone = merged(found.field("at").to_numpy(), found.field("length").to_numpy(), mark[i])
-                kept, last = [], 0
-                for start, end in gone:
-                    kept.append(data[last:start])
-                    last = end
-                left = b"".join([*kept, data[last:]])
-                rows.append((left, len(data), len(data) - len(left), len(gone), hashlib.sha256(left).hexdigest()))
-            kept, *numbers = zip(*rows, strict=True) if rows else [()] * 5
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
-            arrays = [pa.array(c, t) for c, t in zip((kept, *numbers), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays],
-                                             names=["row", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return joined.mapInArrow(cut, out)
+    return without_spans(keyed, spans)
 
 
 def repeat_digest(documents: DataFrame, length: int = LENGTH) -> DataFrame:
