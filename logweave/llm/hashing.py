@@ -105,9 +105,14 @@ class Words:
     bounds: np.ndarray
 
 
-def words_of(block: Block) -> Words:
-    """White-space separated words of a block, with A-Z taken as a-z."""
-    data = _ASCII_LOWER[block.data]
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _ASCII_LOWER[data]
+
+
+def words_of(block: Block, lower: bool = True) -> Words:
+    """White-space separated words of a block; with `lower`, A-Z count as a-z."""
+    data = lowered(block.data) if lower else block.data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
