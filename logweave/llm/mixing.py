@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from logweave.llm import quality
 from logweave.llm.hashing import text_blocks, words_of
-from logweave.llm.quality import isotonic
 from logweave.llm.staging import staged
 
+# Classifiers learn from at most this many labelled documents, chosen by a hash of their ids.
+LABELLED = 20_000
+# A word counts as evidence if toxic documents hold it this many standard errors above chance.
+STANDARD_ERRORS = 4
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
 EASE, STEPS, ENOUGH = 1e-3, 40, 1e-4
@@ -44,29 +47,110 @@ def _word_bins(batch: pa.RecordBatch):
             yield np.unique(bins[words.bounds[r] : words.bounds[r + 1]])
 
 
-def _word_evidence(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Log odds of each word bin for toxic against other labelled documents."""
-
-    def counts(batch):
+class DomainModel:
+    """Probabilities of the domains from text statistics and telling words."""
+
+    def __init__(self, sample: DataFrame):
+        """`sample` has text, quality and toxic, each label 0 or 1."""
+        self.quality = quality.fit(quality.described(sample.select("text", F.col("quality").cast("double"))))
+        self.odds, self.levels = np.zeros(WORD_BINS), np.zeros(EVIDENCE_BINS)
+        sums = quality.summed(sample.select("text", "toxic"), self._word_documents)
+        if sums is not None:
+            fine, toxic = sums.reshape(2, -1)
+            odds = np.log((toxic[:-1] + 0.5) / (toxic[-1] + 1)) - np.log((fine[:-1] + 0.5) / (fine[-1] + 1))
+            chance = ((fine + toxic) * toxic[-1] / max(fine[-1] + toxic[-1], 1))[:-1]
+            self.odds = np.where(toxic[:-1] - chance > STANDARD_ERRORS * np.sqrt(chance + 1), odds, 0)
+            found = quality.summed(sample.select("text", "toxic"), self._histogram)
+            self.levels = quality.isotonic(found[:EVIDENCE_BINS], found[EVIDENCE_BINS:])
+
+    @staticmethod
+    def _word_documents(batch: pa.RecordBatch) -> np.ndarray:
         out = np.zeros((2, WORD_BINS + 1))
-        for bins, toxic in zip(_word_bins(batch), batch.column("toxic").to_numpy(), strict=True):
+        for bins, toxic in zip(_word_bins(batch), batch.column("toxic").to_pylist(), strict=True):
             out[int(toxic), bins] += 1
             out[int(toxic), -1] += 1
         return out.ravel()
 
-    labelled = documents.select(F.col("doc_id").cast("long"), "text").join(labels, "doc_id").select("text", "toxic")
-    sums = quality._summed(labelled, counts)
-    if sums is None:
-        return np.zeros(WORD_BINS)
-    fine, toxic = sums.reshape(2, -1)
-    return np.log((toxic[:-1] + 0.5) / (toxic[-1] + 1)) - np.log((fine[:-1] + 0.5) / (fine[-1] + 1))
+    def _evidence(self, batch: pa.RecordBatch) -> np.ndarray:
+        top = [np.sort(self.odds[bins])[-TOP_WORDS:].sum() for bins in _word_bins(batch)]
+        return np.clip(np.array(top) / (TOP_WORDS * 8) * EVIDENCE_BINS, 0, EVIDENCE_BINS - 1).astype(np.int64)
+
+    def _histogram(self, batch: pa.RecordBatch) -> np.ndarray:
+        at, toxic = self._evidence(batch), np.array(batch.column("toxic").to_pylist(), float)
+        return np.concatenate([np.bincount(at, toxic, EVIDENCE_BINS), np.bincount(at, minlength=EVIDENCE_BINS)])
+
+    def domains(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Word counts, and a row of DOMAINS probabilities for each text."""
+        statistics = quality.text_statistics(batch.column("text"))
+        good, toxic = self.quality.probability(statistics), self.levels[self._evidence(batch)]
+        return quality.word_counts(statistics), np.stack([good * (1 - toxic), (1 - good) * (1 - toxic), toxic], axis=1)
+
+
+def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.where("doc_id is not null and quality is not null and toxic is not null")
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    known = known.select(F.col("doc_id").alias("_id"), "quality", "toxic").dropDuplicates(["_id"])
+    # LABELLED rows of three numbers: their size is bounded.
+    return documents.join(F.broadcast(known), documents.doc_id == known._id).select("text", "quality", "toxic")
+
+
+def _rates(share: np.ndarray, pulls: list[np.ndarray]) -> np.ndarray:
+    """Document rates after the given steps, from the documents' domain probabilities."""
+    rate = np.ones(len(share))
+    for pull in pulls:
+        rate = np.maximum(0, rate - share @ pull - EASE * (rate - 1))
+    return rate
 
 
-def _with_evidence(documents: DataFrame, odds: np.ndarray) -> DataFrame:
-    def weigh(batches):
+def _tokens(posteriors: DataFrame, pulls: list[np.ndarray]) -> np.ndarray:
+    """Expected tokens of each domain, and the matrix of how the rates move them."""
+
+    def total(batch):
+        tokens, share = batch.column("n_words").to_numpy(), batch.column("domains").flatten().to_numpy()
+        share = share.reshape(-1, len(DOMAINS))
+        rate = _rates(share, pulls)
+        return np.concatenate([(tokens * rate) @ share, ((share * tokens[:, None]).T @ share).ravel()])
+
+    found = quality.summed(posteriors.select("n_words", "domains"), total)
+    return np.zeros(len(DOMAINS) * (len(DOMAINS) + 1)) if found is None else found
+
+
+def document_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
+    """doc_id, n_words, the domain probabilities, rate and copies for every document.
+
+    `labels` has doc_id, quality and toxic; `targets` gives each domain's share of all tokens.
+    The mix holds as many tokens as its most plentiful target domain can fill without repeating.
+    `copies` rounds the rate up or down by a hash of doc_id, so that it is right on average and
+    the same in every run. Texts without words have no tokens; null texts count as empty.
+    """
+    model = DomainModel(staged(_sample(documents, labels), "labelled"))
+
+    def judge(batches):
+        for batch in batches:
+            tokens, share = model.domains(batch)
+            offsets = pa.array(np.arange(len(share) + 1) * len(DOMAINS), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(share.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens), lists], names=["doc_id", "n_words", "domains"])
+
+    posteriors = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        judge, "doc_id long, n_words long, domains array<double>"), "domains")
+    weight = np.array([targets[d] for d in DOMAINS])
+    found = _tokens(posteriors, [])
+    held, moves = found[: len(DOMAINS)], found[len(DOMAINS) :].reshape(len(DOMAINS), -1)
+    main = int(np.argmax(weight))
+    goal = weight * held[main] / weight[main]
+    inverse = np.linalg.pinv(moves + 1e-9 * np.eye(len(DOMAINS)) * max(held.sum(), 1))
+    pulls: list[np.ndarray] = []
+    while len(pulls) < STEPS and np.abs(held - goal).sum() > ENOUGH * goal.sum():
+        pulls.append(inverse @ (held - goal))
+        held = _tokens(posteriors, pulls)[: len(DOMAINS)]
+
+    def rate(batches):
         for batch in batches:
-            found = [np.sort(odds[b])[-TOP_WORDS:].clip(0).sum() for b in _word_bins(batch)]
-            place = np.clip(np.array(found) / (TOP_WORDS * 8) * EVIDENCE_BINS, 0, EVIDENCE_BINS - 1)
-            yield pa.RecordBatch.from_arrays([batch.column("number"), pa.array(place.astype(np.int64))], names=["number", "evidence"])
+            share = batch.column("domains").flatten().to_numpy().reshape(-1, len(DOMAINS))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(share, pulls))], names=[*batch.schema.names, "rate"])
 
-    return documents.select("number", "text").mapInArrow(weigh, "number long, evidence long")
+    rated = posteriors.mapInArrow(rate, "doc_id long, n_words long, domains array<double>, rate double")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return rated.select("doc_id", "n_words", *[F.col("domains")[i].alias(d) for i, d in enumerate(DOMAINS)],
+                        "rate", F.floor(F.col("rate") + draw).alias("copies"))

@@ -37,24 +37,31 @@ def _statistics(block) -> np.ndarray:
     ], axis=1)
 
 
+def text_statistics(column: pa.Array) -> np.ndarray:
+    """STATISTICS figures for each text of a column; a null text counts as empty."""
+    return np.concatenate([np.zeros((0, STATISTICS)), *map(_statistics, text_blocks(column))])
+
+
+def word_counts(statistics: np.ndarray) -> np.ndarray:
+    return np.rint(np.expm1(statistics[:, 0])).astype(np.int64)
+
+
 def described(documents: DataFrame) -> DataFrame:
-    """doc_id, n_words and the statistics of every text; a null text counts as empty."""
+    """The columns of `documents` but its text, and the statistics of each text."""
+    light = [c for c in documents.columns if c != "text"]
 
     def describe(batches):
         for batch in batches:
-            found = [_statistics(b) for b in text_blocks(batch.column("text"))]
-            if found:
-                found = np.concatenate(found)
-                offsets = pa.array(np.arange(len(found) + 1) * STATISTICS, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.rint(np.expm1(found[:, 0])).astype(np.int64)),
-                     pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], names=["doc_id", "n_words", "statistics"])
+            found = text_statistics(batch.column("text"))
+            offsets = pa.array(np.arange(len(found) + 1) * STATISTICS, pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, light), lists], names=[*light, "statistics"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_words long, statistics array<double>")
+    kinds = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in documents.schema if f.name != "text")
+    return documents.mapInArrow(describe, f"{kinds}statistics array<double>")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
+def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), STATISTICS)
 
 
@@ -83,7 +90,7 @@ class QualityModel:
         return self.levels[self.bins(statistics)]
 
 
-def _summed(df: DataFrame, per_batch) -> np.ndarray | None:
+def summed(df: DataFrame, per_batch) -> np.ndarray | None:
     """Sum of `per_batch(batch)`, an array of fixed size, over all batches; partitions meet in two steps."""
 
     def own(batches):
@@ -118,20 +125,14 @@ def isotonic(hits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(n), h / c if c else 0.5) for h, c, n in blocks])
 
 
-def fit(described_documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from `labels` (doc_id, quality 0 or 1); null labels are left out, repeated ones averaged.
-
-    Without any labelled document every score is 0.5.
-    """
-    known = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.avg(F.col("quality").cast("double")).alias("quality"))
-    train = staged(described_documents.join(known, "doc_id").select("statistics", "quality"), "labelled")
+def fit(train: DataFrame) -> QualityModel:
+    """Learn from rows of statistics and quality (0 to 1). Without any row every score is 0.5."""
 
     def moments(b):
-        x = _matrix(b.column("statistics"))
+        x = matrix(b.column("statistics"))
         return np.concatenate([[len(x)], x.sum(axis=0), (x**2).sum(axis=0)])
 
-    sums = _summed(train, moments)
+    sums = summed(train, moments)
     plain = np.zeros(FEATURES + 1)
     if sums is None:
         return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), plain, np.full(SCORE_BINS, 0.5))
@@ -140,19 +141,19 @@ def fit(described_documents: DataFrame, labels: DataFrame) -> QualityModel:
     model = QualityModel(mean, scale, plain, np.zeros(SCORE_BINS))
 
     def equations(b):
-        z, y = model.features(_matrix(b.column("statistics"))), b.column("quality").to_numpy()
+        z, y = model.features(matrix(b.column("statistics"))), b.column("quality").to_numpy()
         return np.concatenate([(z.T @ z).ravel(), z.T @ y])
 
-    sums = _summed(train, equations)
+    sums = summed(train, equations)
     size = FEATURES + 1
     gram = sums[: size * size].reshape(size, size)
     fitted = QualityModel(mean, scale, np.linalg.solve(gram + RIDGE * gram[-1, -1] / FEATURES * np.eye(size), sums[size * size :]), plain)
 
     def histogram(b):
-        at, y = fitted.bins(_matrix(b.column("statistics"))), b.column("quality").to_numpy()
+        at, y = fitted.bins(matrix(b.column("statistics"))), b.column("quality").to_numpy()
         return np.concatenate([np.bincount(at, y, SCORE_BINS), np.bincount(at, minlength=SCORE_BINS)])
 
-    found = _summed(train, histogram)
+    found = summed(train, histogram)
     fitted.levels = isotonic(found[:SCORE_BINS], found[SCORE_BINS:])
     return fitted
 
@@ -163,23 +164,28 @@ def scored(described_documents: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches):
         for b in batches:
-            scores = model.probability(_matrix(b.column("statistics")))
+            scores = model.probability(matrix(b.column("statistics")))
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(scores)], names=[*columns, "score"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in described_documents.schema)
     return described_documents.mapInArrow(score, f"{kinds}, score double")
 
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+def held_out() -> F.Column:
+    """Whether a document's id puts it among the quarter whose labels are never learnt from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from a score of 0.7) for every document.
 
     A quarter of the documents, chosen by the checksum of their id, is held out: their labels are
-    never learnt from, so that they can measure the model. Null ids are not held out.
+    never learnt from, so that they can measure the model. Null ids are not held out. Null labels
+    are left out and repeated ones averaged.
     """
-    facts = staged(described(documents), "text_statistics")
-    model = fit(facts, labels.where(~F.coalesce(HELD_OUT, F.lit(False))))
+    facts = staged(described(documents.select(F.col("doc_id").cast("long"), "text")), "text_statistics")
+    known = labels.where("quality is not null").where(~held_out()).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.avg(F.col("quality").cast("double")).alias("quality"))
+    model = fit(staged(facts.join(known, "doc_id").select("statistics", "quality"), "labelled"))
     return scored(facts, model).select(
-        "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
