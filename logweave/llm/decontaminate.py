@@ -38,14 +38,14 @@ def _numbers(last: Column) -> Column:
 def fingerprints(words: Column, gram: int, span: int) -> Column:
     """Packed fingerprints (hash and position) of every `span` consecutive words."""
     def packed(words: Column) -> Column:
-        return F.transform(_numbers(F.size(words) - gram), lambda i: F.xxhash64(F.slice(words, i + 1, gram)).bitwiseAND(
+        return F.transform(_numbers(F.size(words) - gram), lambda i: F.xxhash64(*[words[i + k] for k in range(gram)]).bitwiseAND(
             F.lit(~_POSITION)).bitwiseOR(i.cast("long")))
 
     width = span - gram + 1
     if width == 1:
         return once(words, packed)
     return F.array_distinct(once(once(words, packed), lambda grams: F.transform(
-        _numbers(F.size(grams) - width), lambda i: F.array_min(F.slice(grams, i + 1, width)))))
+        _numbers(F.size(grams) - width), lambda i: F.least(*[grams[i + k] for k in range(width)]))))
 
 
 def _exploded(rows: DataFrame, gram: int, span: int) -> DataFrame:
