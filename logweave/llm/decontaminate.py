@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from logweave.llm.staging import staged
 
-SPAN, GRAM = 10, 5
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SPAN, GRAM = 10, 4
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# A fingerprint packs the leading bits of its hash above its word position.
-_POSITION = (1 << 28) - 1
 
 
 def words_of(text: Column) -> Column:
@@ -35,54 +33,79 @@ def _numbers(last: Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def fingerprints(words: Column, gram: int, span: int) -> Column:
-    """Packed fingerprints (hash and position) of every `span` consecutive words."""
-    def packed(words: Column) -> Column:
-        return F.transform(_numbers(F.size(words) - gram), lambda i: F.xxhash64(*[words[i + k] for k in range(gram)]).bitwiseAND(
-            F.lit(~_POSITION)).bitwiseOR(i.cast("long")))
+def _joined(values: Column, gap: int, join: Callable[[Column, Column], Column]) -> Column:
+    """`join` of each element with the one `gap` places on."""
+    def both(v: Column) -> Column:
+        rest = F.greatest(F.size(v) - gap, F.lit(0))
+        return F.zip_with(F.slice(v, 1, rest), F.slice(v, gap + 1, rest), join)
 
-    width = span - gram + 1
-    if width == 1:
-        return once(words, packed)
-    return F.array_distinct(once(once(words, packed), lambda grams: F.transform(
-        _numbers(F.size(grams) - width), lambda i: F.least(*[grams[i + k] for k in range(width)]))))
+    return once(values, both)
 
 
-def _exploded(rows: DataFrame, gram: int, span: int) -> DataFrame:
-    """Columns of `rows`, then span, mark (the hash bits) and position of each fingerprint of its `words`."""
-    keep = [c for c in rows.columns if c != "words"]
-    packed = rows.select(*rows.columns, fingerprints(F.col("words"), gram, span).alias("packed"))
-    out = packed.select(*(rows.columns if "item_id" in keep else keep), F.explode("packed").alias("packed"))
-    return out.withColumns({"span": F.lit(span), "mark": F.col("packed").bitwiseAND(F.lit(~_POSITION)),
-                            "position": F.col("packed").bitwiseAND(F.lit(_POSITION)).cast("int")}).drop("packed")
+def gram_hashes(words: Column, gram: int) -> Column:
+    """Hash of every `gram` consecutive words, blind to the case of any letter.
 
+    Comparing spans afterwards tells apart what differs in the case of other letters than A-Z.
+    """
+    single = F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+    if gram != GRAM:
+        return once(single, lambda one: F.transform(
+            _numbers(F.size(one) - gram), lambda i: F.xxhash64(*[one[i + k] for k in range(gram)])))
+    for gap in (1, 2):
+        single = _joined(single, gap, lambda a, b: F.xxhash64(a, b))
+    return single
 
-def _passages(benchmark: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """Words around each fingerprint of the items, with the items that have them; and the (gram, span) pairs in use."""
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
+
+def fingerprints(words: Column, gram: int, span: int) -> Column:
+    """The smallest gram hash of every `span` consecutive words, without repeats."""
+    lowest = once(words, lambda w: gram_hashes(w, gram))
+    width, size = span - gram + 1, 1
+    while size < width:
+        gap = min(size, width - size)
+        lowest = _joined(lowest, gap, lambda a, b: F.least(a, b))
+        size += gap
+    return F.array_distinct(lowest)
+
+
+def _schemes(items: DataFrame) -> list[tuple[int, int]]:
+    """The (gram, span) pairs in use: items shorter than SPAN words are a gram as a whole."""
     short = items.select(F.size("words").alias("n")).where(f"n between 1 and {SPAN - 1}").distinct().collect()
-    schemes = [(GRAM, SPAN), *sorted((r.n, r.n) for r in short)]
+    return [(GRAM, SPAN), *sorted((r.n, r.n) for r in short)]
+
+
+def _passages(items: DataFrame, schemes: list[tuple[int, int]]) -> DataFrame:
+    """Words around each fingerprint of the items, with the items that have them."""
     found = None
-    for gram, span in schemes:
-        own = items.where(F.size("words") >= SPAN if span == SPAN and gram == GRAM else F.size("words") == span)
+    for number, (gram, span) in enumerate(schemes):
+        own = items.where(F.size("words") == span if number else F.size("words") >= SPAN)
+        marks = own.select("item_id", "words", F.explode(once(F.col("words"), lambda words: F.transform(
+            fingerprints(words, gram, span), lambda mark: F.struct(mark.alias("mark"), gram_hashes(words, gram).alias("grams"))))).alias("f"))
+        # A gram that an item repeats stands at several positions.
+        places = marks.select("item_id", "words", "f.mark", F.posexplode("f.grams").alias("position", "gram")).where("gram = mark")
         left = F.least("position", F.lit(span - gram))
         around = F.slice("words", F.col("position") - left + 1, left + F.lit(span))
-        part = _exploded(own, gram, span).select("item_id", "span", "mark", left.alias("left"), around.alias("around"))
+        part = places.select("item_id", F.lit(number).alias("scheme"), "mark", left.alias("left"), around.alias("around"))
         found = part if found is None else found.union(part)
-    grouped = found.groupBy("span", "mark", "left", "around").agg(F.collect_set("item_id").alias("items"))
-    return staged(grouped, "benchmark_passages"), schemes
+    return found.groupBy("scheme", "mark", "left", "around").agg(F.collect_set("item_id").alias("items"))
+
+
+def _extended(hit: Column, words: Column, grams: Column, schemes: list[tuple[int, int]]) -> Column:
+    """Start, length and items of each whole span that the document shares with the passage of a hit."""
+    span = F.array(*[F.lit(s) for _, s in schemes])[hit["scheme"]]
+    own = grams[hit["scheme"]]
 
+    def around(position: Column) -> Column:
+        def matches(back: Column) -> Column:
+            start, first = position - back, hit["left"] - back
+            return ((start >= 0) & (first >= 0) & (first + span <= F.size(hit["around"]))
+                    & (F.slice(words, F.greatest(start, F.lit(0)) + 1, span)
+                       == F.slice(hit["around"], F.greatest(first, F.lit(0)) + 1, span)))
 
-def _shared(hit: Column, words: Column) -> Column:
-    """Start, length and items of each whole span around a hit."""
-    def matches(back: Column) -> Column:
-        start, own = hit["position"] - back, hit["left"] - back
-        return ((start >= 0) & (own >= 0) & (own + hit["span"] <= F.size(hit["around"]))
-                & (F.slice(words, F.greatest(start, F.lit(0)) + 1, hit["span"])
-                   == F.slice(hit["around"], F.greatest(own, F.lit(0)) + 1, hit["span"])))
+        return F.transform(F.filter(F.sequence(F.lit(0), F.lit(SPAN - GRAM)), matches),
+                           lambda back: F.struct((position - back).alias("start"), span.alias("span"), hit["items"].alias("items")))
 
-    return F.transform(F.filter(F.sequence(F.lit(0), F.lit(SPAN - GRAM)), matches),
-                       lambda back: F.struct((hit["position"] - back).alias("start"), hit["span"].alias("span"), hit["items"].alias("items")))
+    places = F.filter(F.transform(own, lambda g, i: F.when(g == hit["mark"], i)), lambda i: i.isNotNull())
+    return F.flatten(F.transform(places, around))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -93,24 +116,36 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     strings. Null texts have no words; items without an id or words are left out. Rows that
     repeat a doc_id are each judged on their own text.
     """
-    passages, schemes = _passages(benchmark)
-    worded = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
+    schemes = _schemes(items)
+    passages = staged(_passages(items, schemes), "benchmark_passages")
+    as_written = F.array_remove(F.split("text", SEPARATORS), "")
+    marks = passages.select("scheme", "mark").distinct()
     hits = None
-    for gram, span in schemes:
-        part = _exploded(worded, gram, span).join(passages, ["span", "mark"])
+    for number, (gram, span) in enumerate(schemes):
+        own = documents.select("doc_id", F.explode(once(as_written, lambda words: fingerprints(words, gram, span))).alias("mark"))
+        part = own.join(marks.where(F.col("scheme") == number), "mark")
         hits = part if hits is None else hits.union(part)
-    hit = F.struct("position", "span", "left", "around", "items")
-    hits = staged(hits.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(hit).alias("_hits")), "benchmark_hits")
+    hit = F.struct("scheme", "mark", "left", "around", "items")
+    hits = staged(hits.join(passages, ["scheme", "mark"]).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_set(hit).alias("_hits")), "benchmark_hits")
     joined = documents.join(hits, documents.doc_id.eqNullSafe(hits._doc), "left").drop("_doc")
-    none = F.array().cast(hits.schema["_hits"].dataType)
-    found = joined.withColumn("_found", once(words_of(F.col("text")), lambda words: F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.flatten(F.transform(F.coalesce("_hits", none), lambda hit: _shared(hit, words))).alias("spans"))))
-    found = found.withColumns({"n_words": F.col("_found.n_words"), "_spans": F.col("_found.spans")}).drop("_found", "_hits")
+
+    def judged(words: Column) -> Column:
+        grams = F.array(*[gram_hashes(words, gram) for gram, _ in schemes])
+        spans = once(grams, lambda g: F.flatten(F.transform("_hits", lambda hit: _extended(hit, words, g, schemes))))
+        return F.struct(F.size(words).alias("n_words"), spans.alias("spans"))
+
+    count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS), ""))
+    checked = once(words_of(F.col("text")), judged)
+    found = joined.withColumn("_found", F.when(F.col("_hits").isNotNull(), checked).otherwise(
+        F.struct(count.alias("n_words"), F.lit(None).alias("spans"))))
+    found = found.withColumns({"n_words": F.col("_found.n_words").cast("long"), "_spans": F.col("_found.spans")}).drop("_found", "_hits")
     covered = F.flatten(F.transform("_spans", lambda s: F.sequence(s["start"], s["start"] + s["span"] - 1)))
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("_spans", lambda s: s["items"]))))
-    return found.withColumns({"n_hit": F.size(F.array_distinct(covered)).cast("long"), "items": items}).withColumn(
-        "contaminated", F.col("n_hit") > 0).drop("_spans")
+    names = F.array_sort(F.array_distinct(F.flatten(F.transform("_spans", lambda s: s["items"]))))
+    return found.withColumns({
+        "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"),
+        "items": F.coalesce(names, F.array().cast("array<string>"))}).withColumn("contaminated", F.col("n_hit") > 0).drop("_spans")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
