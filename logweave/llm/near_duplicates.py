@@ -146,7 +146,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     buckets = staged(entries.join(shared, "key"), "buckets")
     members = buckets.groupBy("member").agg(F.sum("size").alias("degree"))
     sets = staged(documents.select(F.col("doc_id").cast("long"), "text").join(
-        members.select(F.col("member").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        members.select(F.col("member").alias("doc_id")).hint("merge"), "doc_id", "left_semi").mapInArrow(
             _full_sets, "member long, shingles array<long>").dropDuplicates(["member"]), "shingle_sets")
     links = staged(_confirmed(_pivot_pairs(buckets.join(members, "member"), F.col("degree")), sets), "links")
     tried, quiet = 0, 0

@@ -8,6 +8,7 @@ no task ever gathers all its occurrences.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ GROUP_ROWS = 2_000_000
 START_BITS = 40
 NULL_ID = (1 << 63) - 1
 
-ROUTED = "route long, later boolean, key long, doc long, at long, length int"
+ROUTED = "later boolean, key long, doc long, at long, length int"
 SPANS = "doc long, at long, length int"
 
 Columns = tuple[np.ndarray, ...]
@@ -58,6 +59,19 @@ def later_than_first(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.nda
     return out
 
 
+def touching(doc: np.ndarray, at: np.ndarray, length: np.ndarray) -> Columns:
+    """The spans with those that overlap or touch in one document joined."""
+    if not len(doc):
+        return doc, at, length
+    order = np.lexsort((at, doc))
+    doc, at, end = doc[order], at[order], (at + length)[order]
+    opens = np.ones(len(doc), bool)
+    # A span joins the one before it; a gap is only kept where no longer span reaches over it.
+    opens[1:] = (doc[1:] != doc[:-1]) | (at[1:] > end[:-1])
+    first = np.flatnonzero(opens)
+    return doc[first], at[first], (np.maximum.reduceat(end, first) - at[first]).astype(np.int32)
+
+
 def gathered(parts: Iterator[Columns], limit: int = GROUP_ROWS) -> Iterator[Columns]:
     """Join column tuples into larger ones of about `limit` rows."""
     held: list[Columns] = []
@@ -86,8 +100,10 @@ def later_occurrences(df: DataFrame, spans: Callable[[pa.RecordBatch], Iterator[
     def settle_own(batches):
         for key, doc, at, length in gathered(s for b in batches for s in spans(b)):
             later = later_than_first(key, doc, at)
-            route = np.where(later, mix(doc.view(np.uint64)), key).view(np.int64)
-            yield table("route later key doc at length", route, later, key.view(np.int64), doc, at, length)
+            found = touching(doc[later], at[later], length[later])
+            yield table("later key doc at length", np.ones(len(found[0]), bool), mix(found[0].view(np.uint64)).view(np.int64), *found)
+            rest = ~later
+            yield table("later key doc at length", later[rest], key[rest].view(np.int64), doc[rest], at[rest], length[rest])
 
     def settle_all(batches):
         # A shuffle partition is settled as a whole; its size follows the number of partitions.
@@ -99,7 +115,7 @@ def later_occurrences(df: DataFrame, spans: Callable[[pa.RecordBatch], Iterator[
             out[open_rows] = later_than_first(key[open_rows], doc[open_rows], at[open_rows])
             yield table("doc at length", doc[out], at[out], length[out])
 
-    return df.mapInArrow(settle_own, ROUTED).repartition("route").mapInArrow(settle_all, SPANS)
+    return df.mapInArrow(settle_own, ROUTED).repartition("key").mapInArrow(settle_all, SPANS)
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
@@ -123,33 +139,49 @@ def merged(at: np.ndarray, length: np.ndarray, mark: int) -> list[tuple[int, int
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def without_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
-    """`keyed` without doc and mark, as a struct `row`, with the remaining bytes of its text as `kept` and their figures."""
-    columns = [c for c in keyed.columns if c not in ("doc", "mark")]
-    own = F.struct(*columns).alias("row")
-    joined = keyed.select("doc", "mark", "text", own).join(spans, "doc", "left").select("mark", "text", "row", "spans")
-    out = "row " + keyed.select(own).schema["row"].dataType.simpleString() + ", kept binary, " + RESULT
+def packed(documents: DataFrame) -> DataFrame:
+    """doc, mark, the other columns but the text as `row`, and the compressed text, to shuffle less."""
+    others = [c for c in documents.columns if c != "text"]
+    keyed = documents.select(document_key().alias("doc"), text_mark().alias("mark"), F.struct(*others).alias("row"), "text")
+    kind = keyed.schema["row"].dataType.simpleString()
+
+    def pack(batches):
+        for batch in batches:
+            texts = batch.column("text").cast(pa.large_binary())
+            small = [zlib.compress(t.as_buffer(), 1) if t.is_valid else b"" for t in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(small, pa.binary())], names=["doc", "mark", "row", "packed"])
+
+    return keyed.mapInArrow(pack, f"doc long, mark long, row {kind}, packed binary")
+
+
+def unpacked(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 texts of a compressed column; a null text is empty."""
+    return (zlib.decompress(t) if t else b"" for t in column.to_pylist())
+
+
+def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Packed documents without the spans' bytes: `row`, the remaining bytes as `kept`, and their figures."""
+    joined = documents.join(spans.hint("merge"), "doc", "left").select("mark", "row", "packed", "spans")
+    out = f"row {documents.schema['row'].dataType.simpleString()}, kept binary, {RESULT}"
 
     def cut(batches):
         for batch in batches:
-            mark, text = batch.column("mark").to_pylist(), batch.column("text").cast(pa.large_binary())
-            rows = []
-            for i, spans in enumerate(batch.column("spans")):
-                data = text[i].as_py() or b""
+            mark, rows = batch.column("mark").to_pylist(), []
+            for data, own, spans in zip(unpacked(batch.column("packed")), mark, batch.column("spans"), strict=True):
                 gone = []
                 if spans.is_valid:
                     found = spans.values
-                    gone = merged(found.field("at").to_numpy(), found.field("length").to_numpy(), mark[i])
+                    gone = merged(found.field("at").to_numpy(), found.field("length").to_numpy(), own)
                 kept, last = [], 0
                 for start, end in gone:
                     kept.append(data[last:start])
                     last = end
                 left = b"".join([*kept, data[last:]])
                 rows.append((left, len(data), len(data) - len(left), len(gone), hashlib.sha256(left).hexdigest()))
-            kept, *numbers = zip(*rows, strict=True) if rows else [()] * 5
+            columns = zip(*rows, strict=True) if rows else [()] * 5
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
-            arrays = [pa.array(c, t) for c, t in zip((kept, *numbers), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays],
-                                             names=["row", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
+                names=["row", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     return joined.mapInArrow(cut, out)

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.hashing import SpanHasher, text_blocks, words_of
-from logweave.llm.repeats import document_key, later_occurrences, spans_by_document, text_mark, without_spans
+from logweave.llm.repeats import (
+    document_key,
+    later_occurrences,
+    packed,
+    spans_by_document,
+    text_mark,
+    without_spans,
+)
+from logweave.llm.staging import staged
 
 MIN_WORDS = 20
 _ENDS_SENTENCE = np.zeros(256, bool)
@@ -53,7 +61,7 @@ def remove_repeated_sentences(documents: DataFrame, min_words: int = MIN_WORDS)
     The first occurrence, by doc_id and position, stays; null ids sort last. A null text gives
     an empty one. Passages under `min_words` words are never removed.
     """
-    keyed = documents.select("doc_id", "text", document_key().alias("doc"), text_mark().alias("mark"))
-    spans = later_occurrences(keyed.select("doc", "mark", "text"), _sentence_runs(min_words))
-    out = without_spans(keyed, spans_by_document(spans))
+    texts = documents.select(document_key().alias("doc"), text_mark().alias("mark"), "text")
+    spans = staged(later_occurrences(texts, _sentence_runs(min_words)), "repeated_sentences")
+    out = without_spans(packed(documents.select("doc_id", "text")), spans_by_document(spans))
     return out.select("row.doc_id", F.decode("kept", "UTF-8").alias("text"), "n_bytes", "n_removed", "n_spans")

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from logweave.workspace import new_run_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession):
+    """Within, Spark deletes a query's shuffle files as soon as the query ends."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a result once to a fresh shared folder and read it back.
 
-    What follows can use it several times, and a lost executor costs no earlier work.
+    What follows can use it several times, and a lost executor costs no earlier work. The
+    shuffle files behind the result are of no more use, so their disk space is freed at once.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

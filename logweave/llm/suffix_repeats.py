@@ -28,17 +28,19 @@ from logweave.llm.repeats import (
     gathered,
     later_occurrences,
     later_than_first,
+    packed,
     spans_by_document,
     table,
     text_mark,
+    unpacked,
     without_spans,
 )
 from logweave.llm.staging import staged
 
 LENGTH = 100
-GRAM = 32
+GRAM = 40
 LATER, DIFFERS, OPEN, SHARED = range(4)
-CHUNKS = "route long, state byte, anchor long, chunk long, doc long, at long, length int"
+CHUNKS = "state byte, anchor long, chunk long, doc long, at long, length int"
 SETTLED = "state byte, doc long, at long, length int"
 
 
@@ -104,13 +106,15 @@ def _settled_chunks(documents: DataFrame, length: int) -> DataFrame:
         for anchor, chunk, doc, at, size in gathered(c for b in batches for c in _batch_chunks(b, length)):
             state = _states(anchor, chunk, doc, at, np.zeros(len(anchor), bool))
             spread = mix(doc.view(np.uint64) + at.view(np.uint64))
+            # What is settled needs no more comparing, only spreading over the tasks.
             route = np.where(state == OPEN, anchor, spread)
+            others = np.where(state == OPEN, chunk, np.uint64(0))
             # One chunk of each anchor with several goes on, to meet those of other tasks.
             rows = np.flatnonzero(state == DIFFERS)
             envoy = rows[np.unique(anchor[rows], return_index=True)[1]]
-            yield _chunk_table(route, state, anchor, chunk, doc, at, size)
+            yield _chunk_table(state, route, others, doc, at, size)
             if len(envoy):
-                yield _chunk_table(anchor[envoy], np.full(len(envoy), SHARED, np.int8),
+                yield _chunk_table(np.full(len(envoy), SHARED, np.int8),
                                    *(c[envoy] for c in (anchor, chunk, doc, at, size)))
 
     def settle_all(batches):
@@ -126,11 +130,11 @@ def _settled_chunks(documents: DataFrame, length: int) -> DataFrame:
             rest = rest[keep]
             yield table("state doc at length", found[keep], doc[rest], at[rest], size[rest])
 
-    return documents.mapInArrow(settle_own, CHUNKS).repartition("route").mapInArrow(settle_all, SETTLED)
+    return documents.mapInArrow(settle_own, CHUNKS).repartition("anchor").mapInArrow(settle_all, SETTLED)
 
 
-def _chunk_table(route, state, anchor, chunk, doc, at, size) -> pa.RecordBatch:
-    return table("route state anchor chunk doc at length", route.view(np.int64), state, anchor.view(np.int64),
+def _chunk_table(state, anchor, chunk, doc, at, size) -> pa.RecordBatch:
+    return table("state anchor chunk doc at length", state, anchor.view(np.int64),
                  chunk.view(np.int64), doc, at, size)
 
 
@@ -142,7 +146,8 @@ def _suffix_spans(length: int):
         chunks = batch.column("spans")
         offsets, fields = chunks.offsets.to_numpy(), chunks.values
         at, size = fields.field("at").to_numpy(), fields.field("length").to_numpy()
-        for block in text_blocks(batch.column("text")):
+        texts = pa.array(unpacked(batch.column("packed")), pa.large_binary())
+        for block in text_blocks(texts):
             hasher = SpanHasher(BYTE_CODES[block.data])
             a, b = offsets[block.first], offsets[block.last]
             text = np.repeat(np.arange(block.first, block.last), np.diff(offsets[block.first : block.last + 1]))
@@ -161,26 +166,21 @@ def _suffix_spans(length: int):
     return spans
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans (doc, at, length) that cover every byte to remove; `documents` has doc, mark and text."""
-    chunks = staged(_settled_chunks(documents, length), "repeated_chunks")
-    whole = chunks.where(F.col("state") == LATER).select("doc", "at", "length")
-    differing = spans_by_document(chunks.where(F.col("state") == DIFFERS).select("doc", "at", "length"))
-    partly = later_occurrences(documents.join(differing, "doc"), _suffix_spans(length))
-    return whole.unionByName(partly)
-
-
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Every row of `documents` (doc_id, text and any others) with `kept`, its text's remaining bytes,
-    and n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256.
+    """Every row of `documents` (doc_id, text and any others): its other columns as `row`, `kept` (the
+    text's remaining bytes), n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256.
 
     A null text is empty. Null ids sort last. Rows that repeat both id and text have one place
     in the order, so none of them removes the other. Texts shorter than `length` stay whole.
     """
-    keyed = documents.withColumns({"doc": document_key(), "mark": text_mark()})
-    inner = keyed.select("doc", "mark", "text")
-    spans = spans_by_document(repeated_spans(inner, length))
-    return without_spans(keyed, spans)
+    texts = documents.select(document_key().alias("doc"), text_mark().alias("mark"), "text")
+    chunks = staged(_settled_chunks(texts, length), "repeated_chunks")
+    whole = chunks.where(F.col("state") == LATER).select("doc", "at", "length")
+    differing = spans_by_document(chunks.where(F.col("state") == DIFFERS).select("doc", "at", "length"))
+    small = packed(documents)
+    partly = later_occurrences(small.select("doc", "mark", "packed").join(differing.hint("merge"), "doc"), _suffix_spans(length))
+    spans = whole.unionByName(staged(partly, "repeated_suffixes"))
+    return without_spans(small, spans_by_document(spans))
 
 
 def repeat_digest(documents: DataFrame, length: int = LENGTH) -> DataFrame:
