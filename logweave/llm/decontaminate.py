@@ -2,7 +2,8 @@
 
 Of every SPAN consecutive words, the GRAM-word string with the smallest hash is a fingerprint.
 Any SPAN words that a document shares with an item give both the same fingerprint, so joining
-fingerprints misses no shared span. Hits are then extended word by word to whole spans.
+fingerprints misses no shared span. Each fingerprint of a document carries the hashes of the
+spans around it, which extend a hit to whole spans without reading the text again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from logweave.llm.staging import staged
 
 SPAN, GRAM = 10, 4
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Word positions take the low bits of a packed fingerprint.
+_POSITION = (1 << 28) - 1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,11 +46,8 @@ def _joined(values: Column, gap: int, join: Callable[[Column, Column], Column])
 
 
 def gram_hashes(words: Column, gram: int) -> Column:
-    """Hash of every `gram` consecutive words, blind to the case of any letter.
-
-    Comparing spans afterwards tells apart what differs in the case of other letters than A-Z.
-    """
-    single = F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+    """Hash of every `gram` consecutive words."""
+    single = F.transform(words, lambda word: F.xxhash64(word))
     if gram != GRAM:
         return once(single, lambda one: F.transform(
             _numbers(F.size(one) - gram), lambda i: F.xxhash64(*[one[i + k] for k in range(gram)])))
@@ -57,14 +57,26 @@ def gram_hashes(words: Column, gram: int) -> Column:
 
 
 def fingerprints(words: Column, gram: int, span: int) -> Column:
-    """The smallest gram hash of every `span` consecutive words, without repeats."""
-    lowest = once(words, lambda w: gram_hashes(w, gram))
-    width, size = span - gram + 1, 1
-    while size < width:
-        gap = min(size, width - size)
-        lowest = _joined(lowest, gap, lambda a, b: F.least(a, b))
-        size += gap
-    return F.array_distinct(lowest)
+    """Fingerprints of a text: mark (hash), position of the first word, and the hashes of the spans
+    that start from span - gram words before it up to it, null where the text has no such span."""
+    width = span - gram + 1
+
+    def of_grams(grams: Column) -> Column:
+        # Position below, hash above, so that the smallest value tells both.
+        lowest, size = F.transform(grams, lambda g, i: g.bitwiseAND(F.lit(~_POSITION)).bitwiseOR(i.cast("long"))), 1
+        while size < width:
+            gap = min(size, width - size)
+            lowest = _joined(lowest, gap, lambda a, b: F.least(a, b))
+            size += gap
+        spans = grams
+        for _ in range(0, span - gram, 3):
+            spans = _joined(spans, 3, lambda a, b: F.xxhash64(a, b))
+        return once(spans, lambda s: F.transform(F.array_distinct(lowest), lambda packed: once(
+            packed.bitwiseAND(F.lit(_POSITION)).cast("int"), lambda at: F.struct(
+                packed.bitwiseAND(F.lit(~_POSITION)).alias("mark"), at.alias("position"),
+                F.array(*[F.when(at >= back, F.get(s, at - back)) for back in range(width)]).alias("spans")))))
+
+    return once(once(words, lambda w: gram_hashes(w, gram)), of_grams)
 
 
 def _schemes(items: DataFrame) -> list[tuple[int, int]]:
@@ -73,83 +85,51 @@ def _schemes(items: DataFrame) -> list[tuple[int, int]]:
     return [(GRAM, SPAN), *sorted((r.n, r.n) for r in short)]
 
 
-def _passages(items: DataFrame, schemes: list[tuple[int, int]]) -> DataFrame:
-    """Words around each fingerprint of the items, with the items that have them."""
-    found = None
-    for number, (gram, span) in enumerate(schemes):
-        own = items.where(F.size("words") == span if number else F.size("words") >= SPAN)
-        marks = own.select("item_id", "words", F.explode(once(F.col("words"), lambda words: F.transform(
-            fingerprints(words, gram, span), lambda mark: F.struct(mark.alias("mark"), gram_hashes(words, gram).alias("grams"))))).alias("f"))
-        # A gram that an item repeats stands at several positions.
-        places = marks.select("item_id", "words", "f.mark", F.posexplode("f.grams").alias("position", "gram")).where("gram = mark")
-        left = F.least("position", F.lit(span - gram))
-        around = F.slice("words", F.col("position") - left + 1, left + F.lit(span))
-        part = places.select("item_id", F.lit(number).alias("scheme"), "mark", left.alias("left"), around.alias("around"))
-        found = part if found is None else found.union(part)
-    return found.groupBy("scheme", "mark", "left", "around").agg(F.collect_set("item_id").alias("items"))
-
-
-def _extended(hit: Column, words: Column, grams: Column, schemes: list[tuple[int, int]]) -> Column:
-    """Start, length and items of each whole span that the document shares with the passage of a hit."""
-    span = F.array(*[F.lit(s) for _, s in schemes])[hit["scheme"]]
-    own = grams[hit["scheme"]]
-
-    def around(position: Column) -> Column:
-        def matches(back: Column) -> Column:
-            start, first = position - back, hit["left"] - back
-            return ((start >= 0) & (first >= 0) & (first + span <= F.size(hit["around"]))
-                    & (F.slice(words, F.greatest(start, F.lit(0)) + 1, span)
-                       == F.slice(hit["around"], F.greatest(first, F.lit(0)) + 1, span)))
-
-        return F.transform(F.filter(F.sequence(F.lit(0), F.lit(SPAN - GRAM)), matches),
-                           lambda back: F.struct((position - back).alias("start"), span.alias("span"), hit["items"].alias("items")))
-
-    places = F.filter(F.transform(own, lambda g, i: F.when(g == hit["mark"], i)), lambda i: i.isNotNull())
-    return F.flatten(F.transform(places, around))
+def _fingerprinted(rows: DataFrame, key: str, scheme: tuple[int, int]) -> DataFrame:
+    """`key` and each fingerprint of the `words` of every row."""
+    return rows.select(key, F.inline(once(F.col("words"), lambda words: fingerprints(words, *scheme))))
+
+
+def _spans(fingerprint: DataFrame, *keep: str) -> DataFrame:
+    """One row per span around each fingerprint: how far before it the span starts, and its hash."""
+    return fingerprint.select(*keep, "mark", F.posexplode("spans").alias("back", "whole")).where("whole is not null")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every row of `documents` (doc_id, text and any others) with n_words, n_hit, items and contaminated.
+    """doc_id, n_words, n_hit, items and contaminated for every row of `documents` (doc_id, text).
 
     A word is hit if it lies in SPAN consecutive words that an item of `benchmark` (item_id, text)
     also has; an item of fewer words counts as a whole. `items` lists the ids found, sorted as
     strings. Null texts have no words; items without an id or words are left out. Rows that
-    repeat a doc_id are each judged on their own text.
+    share a doc_id also share their hits.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
-    schemes = _schemes(items)
-    passages = staged(_passages(items, schemes), "benchmark_passages")
-    as_written = F.array_remove(F.split("text", SEPARATORS), "")
-    marks = passages.select("scheme", "mark").distinct()
-    hits = None
-    for number, (gram, span) in enumerate(schemes):
-        own = documents.select("doc_id", F.explode(once(as_written, lambda words: fingerprints(words, gram, span))).alias("mark"))
-        part = own.join(marks.where(F.col("scheme") == number), "mark")
-        hits = part if hits is None else hits.union(part)
-    hit = F.struct("scheme", "mark", "left", "around", "items")
-    hits = staged(hits.join(passages, ["scheme", "mark"]).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set(hit).alias("_hits")), "benchmark_hits")
-    joined = documents.join(hits, documents.doc_id.eqNullSafe(hits._doc), "left").drop("_doc")
-
-    def judged(words: Column) -> Column:
-        grams = F.array(*[gram_hashes(words, gram) for gram, _ in schemes])
-        spans = once(grams, lambda g: F.flatten(F.transform("_hits", lambda hit: _extended(hit, words, g, schemes))))
-        return F.struct(F.size(words).alias("n_words"), spans.alias("spans"))
-
-    count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS), ""))
-    checked = once(words_of(F.col("text")), judged)
-    found = joined.withColumn("_found", F.when(F.col("_hits").isNotNull(), checked).otherwise(
-        F.struct(count.alias("n_words"), F.lit(None).alias("spans"))))
-    found = found.withColumns({"n_words": F.col("_found.n_words").cast("long"), "_spans": F.col("_found.spans")}).drop("_found", "_hits")
-    covered = F.flatten(F.transform("_spans", lambda s: F.sequence(s["start"], s["start"] + s["span"] - 1)))
-    names = F.array_sort(F.array_distinct(F.flatten(F.transform("_spans", lambda s: s["items"]))))
-    return found.withColumns({
-        "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"),
-        "items": F.coalesce(names, F.array().cast("array<string>"))}).withColumn("contaminated", F.col("n_hit") > 0).drop("_spans")
+    worded = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    found = None
+    for number, scheme in enumerate(_schemes(items)):
+        own = items.where(F.size("words") == scheme[1] if number else F.size("words") >= SPAN)
+        passages = _spans(_fingerprinted(own, "item_id", scheme), "item_id").groupBy("mark", "back", "whole").agg(
+            F.collect_set("item_id").alias("items"))
+        passages = staged(passages.groupBy("mark").agg(F.collect_list(F.struct("back", "whole", "items")).alias("known")), "benchmark_passages")
+        near = _fingerprinted(worded, "doc_id", scheme).join(passages, "mark").select("doc_id", "position", "spans", F.inline("known"))
+        hits = near.where(F.get("spans", F.col("back")) == F.col("whole")).select(
+            "doc_id", (F.col("position") - F.col("back")).alias("start"), F.lit(scheme[1]).alias("span"), "items")
+        found = hits if found is None else found.union(hits)
+    covered = F.flatten(F.transform("_places", lambda p: F.sequence(p["start"], p["start"] + p["span"] - 1)))
+    hits = found.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_set(F.struct("start", "span")).alias("_places"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    hits = staged(hits.select("_doc", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"), "benchmark_hits")
+    count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS), "")).cast("long")
+    counted = documents.select("doc_id", count.alias("n_words"))
+    # Both sides are small numbers by document, shuffled alike at every size.
+    joined = counted.join(hits.hint("merge"), counted.doc_id.eqNullSafe(hits._doc), "left")
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    return joined.select("doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+                         (n_hit > 0).alias("contaminated"))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: words, words hit, number and digest of the benchmark items found in it."""
-    return find_contamination(documents.select("doc_id", "text"), benchmark).select(
+    return find_contamination(documents, benchmark).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
