@@ -21,7 +21,7 @@ from logweave.llm.suffix_repeats import remove_repeats
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     gone = staged(ids.select(F.col("doc_id").alias("_gone")), "removed_documents")
-    return docs.join(gone, docs.doc_id.eqNullSafe(gone._gone), "left_anti")
+    return docs.join(gone.hint("merge"), docs.doc_id.eqNullSafe(gone._gone), "left_anti")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A character that a cut leaves incomplete goes too.
     """
-    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("row.text"))
+    kept = F.col("kept").cast("string")
+    whole = F.translate(F.make_valid_utf8(kept), "�", "")
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(kept)
     cut = remove_repeats(docs).where((F.col("n_removed") == 0) | (F.trim(whole) != ""))
     columns = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(whole)).otherwise(F.col("row.n_chars"))}
     return cut.select(*[columns.get(c, F.col(f"row.{c}")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
@@ -48,14 +49,14 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return find_contamination(docs, table(spark, sf_dir, "benchmark")).where(~F.col("contaminated")).select(*docs.columns)
+    return _without(docs, find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the final mix, with their rate and the number of copies to train on."""
     rates = document_rates(docs, table(spark, sf_dir, "labels")).where("copies > 0")
     rates = staged(rates.select(F.col("doc_id").alias("_id"), "rate", "copies").dropDuplicates(["_id"]), "document_rates")
-    return docs.join(rates, docs.doc_id.eqNullSafe(rates._id)).drop("_id")
+    return docs.join(rates.hint("merge"), docs.doc_id.eqNullSafe(rates._id)).drop("_id")
 
 
 STAGES = [
