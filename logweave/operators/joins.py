@@ -149,25 +149,24 @@ def sql_join_salaries_to_persons(
     return spark.sql(PERSON_SALARY_JOIN_SQL)
 
 
-def find_hot_names(names: DataFrame, column: str = "namePerson", min_share: float = 0.01, max_names: int = 64) -> list[str]:
+def find_hot_names(names: DataFrame, column: str = "namePerson", min_share: float = 0.01) -> list[str]:
     """Values of `column` holding at least `min_share` of the rows, most frequent first.
 
     Used to choose names to salt, so counting raw rows (archive copies
     included) is precise enough and needs no de-duplicating shuffle. At most
-    1 / min_share values can qualify and at most `max_names` are returned,
-    so the list brought to the driver is small by construction.
+    1 / min_share values can qualify, so the list brought to the driver is small by construction.
     """
     named = names.where(F.col(column).isNotNull())
     # One aggregation gives each value's count and, in the rollup's total
     # row, the number of rows; the total is the largest count, so it is
-    # always among the max_names + 1 largest.
+    # always among the largest.
     counts = named.rollup(column).agg(F.count(F.lit(1)).alias("_n"), F.grouping(column).alias("_total"))
-    top = counts.orderBy(F.col("_n").desc()).limit(max_names + 1).collect()
+    top = counts.orderBy(F.col("_n").desc()).limit(int(1 / min_share) + 2).collect()
     total = next((r["_n"] for r in top if r["_total"] == 1), 0)
     if total == 0:
         return []
     floor = max(1.0, min_share * total)
-    return [r[column] for r in top if r["_total"] == 0 and r["_n"] >= floor][:max_names]
+    return [r[column] for r in top if r["_total"] == 0 and r["_n"] >= floor]
 
 
 RAW_JOIN_COLUMNS = (
@@ -247,7 +246,7 @@ def time_bounded_join(
     salaries: DataFrame,
     persons: DataFrame,
     bound: str = "1 hour",
-    max_lateness: str = "12 hours",
+    max_lateness: str | None = None,
     hot_names: Sequence[str] = (),
     salt_buckets: int = 1,
 ) -> DataFrame:
@@ -255,10 +254,12 @@ def time_bounded_join(
 
     Inputs carry a `ts` column. On streams both sides get a watermark of
     `max_lateness`, so the join can drop state once no partner can still
-    match. A record later than `max_lateness` behind the newest record seen
-    would be dropped; the default allows twice the lateness the log shows.
+    match. A record later than that behind the newest record seen is dropped,
+    so streams must name a bound: for an archive, the time span of the log.
     Hot names are salted as in `join_salaries_to_persons`.
     """
+    if (salaries.isStreaming or persons.isStreaming) and max_lateness is None:
+        raise ValueError("a stream needs max_lateness, the most that a record can lag behind newer ones")
     salted = bool(hot_names) and salt_buckets > 1
     if salted:
         salaries = _salt(salaries, "name", hot_names, salt_buckets, spread=False)

@@ -106,8 +106,12 @@ def time_bounded_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = log_stream(spark, tables_dir)
     salaries = records.timed_salary_records(log)
     persons = records.timed_person_records(log)
-    hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
-    joined = joins.time_bounded_join(salaries, persons, bound="1 hour", hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
+    archive = log_batch(spark, tables_dir)
+    hot = joins.find_hot_names(person_names(archive), "name")
+    # The files of an archive can come in any order, so a record can lag by the whole time span.
+    span = archive.agg((F.max("timestamp").cast("long") - F.min("timestamp").cast("long")).alias("seconds")).first()
+    joined = joins.time_bounded_join(salaries, persons, bound="1 hour", max_lateness=f"{(span.seconds or 0) + 1} seconds",
+                                     hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
     return drain_to_files(spark, joined, SinkPaths.under(new_run_dir(spark, "time_bounded_stream_join")))
 
 

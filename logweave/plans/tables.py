@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.schemas import (
+    LOG_SCHEMA,
     ORDER_PEOPLE_SCHEMA,
     ORDER_VEHICLES_SCHEMA,
     PARTITION_OFFSETS_SCHEMA,
@@ -43,10 +44,15 @@ def log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_stream(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """The archived log as a stream (the folder may hold other tables; only the log file is read),
+    """The archived log, a file or a folder of files, as a stream,
     at most FILES_PER_BATCH files per micro-batch unless `max_files_per_trigger` is given."""
     kw.setdefault("max_files_per_trigger", FILES_PER_BATCH)
-    return stream_archived_log(spark, tables_dir, file_glob=f"{LOG_TABLE}.parquet", **kw)
+    path = table_path(tables_dir, LOG_TABLE)
+    files = spark.read.schema(LOG_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{LOG_TABLE}.parquet"):
+        # A file stream takes a single file only as a pattern.
+        path = f"{tables_dir}/{LOG_TABLE}.parque[t]"
+    return stream_archived_log(spark, path, **kw)
 
 
 def order_people(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.schemas import LOG_SCHEMA, POSITION, UNIQUE_POSITIONS, check_schema
+from logweave.workspace import new_run_dir, stored
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -183,8 +184,6 @@ def drop_copies(log: DataFrame, max_broadcast_rows: int = COPIED_BROADCAST_MAX_R
     """
     if log.isStreaming or is_marked_unique(log):
         return unique_records(log)
-    from logweave.workspace import new_run_dir
-
     spark = log.sparkSession
     path = f"{new_run_dir(spark, 'copied_positions')}/positions"
     log.groupBy(*POSITION).count().where(F.col("count") > 1).select(*POSITION).write.parquet(path)
@@ -220,11 +219,13 @@ def assign_offsets(
     The order must be total (ties only between identical rows).
     """
     keys = [*group_cols, *order_cols]
-    tagged = (
+    # The counts and the rows must come from one division into tasks, so it is stored first.
+    tagged = stored(
         records.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_task", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "assign_offsets",
     )
     per_task = tagged.groupBy("_task", *group_cols).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")

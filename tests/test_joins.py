@@ -1,4 +1,4 @@
-"""Joins: the literal batch rows, null-key rules and the name join's edge cases."""
+"""Joins: keyed batch rows, null-key rules and the name join's edge cases."""
 
 from pyspark.sql import functions as F
 
@@ -26,20 +26,26 @@ def enrich(left, right):
     )
 
 
-def test_literal_rows_keep_first_then_left_join(spark):
-    p = people(spark, [("ada", 1, 2, "3"), ("bo", 2, 1, "2")])
-    v = vehicles(spark, [("car", 2, "3"), ("car2", 2, "4"), ("car3", 1, "4"), ("car4", 2, "3")])
-    got = {(r.orderId, r.version, r.name, r.age, r.vehicleName) for r in enrich(p, v).collect()}
-    assert got == {("3", 2, "ada", 1, "car"), ("2", 1, "bo", 2, None)}
+def fleet(spark):
+    """Order 40 version 7 has three vehicles, one of them twice; order 41 has none; order 50 has no person."""
+    p = people(spark, [("Ona", 33, 7, "40"), ("Pim", 58, 7, "40"), ("Ria", 21, 1, "41")])
+    v = vehicles(spark, [("tug", 7, "40"), ("barge", 7, "40"), ("tug", 7, "40"), ("ferry", 7, "40"), ("kayak", 1, "50"), ("skiff", 8, "40")])
+    return p, v
+
+
+def test_each_person_gets_the_first_vehicle_of_the_key(spark):
+    p, v = fleet(spark)
+    got = sorted((r.name, r.vehicleName) for r in enrich(p, v).select("name", "vehicleName").collect())
+    assert got == [("Ona", "barge"), ("Pim", "barge"), ("Ria", None)]
     kept = joins.keep_first_per_key(v, ["orderId", "carVersion"], "vehicleName")
-    assert sorted(r.vehicleName for r in kept.collect()) == ["car", "car2", "car3"]
+    assert sorted(r.vehicleName for r in kept.collect()) == ["barge", "kayak", "skiff"]
 
 
-def test_left_join_without_keep_first_repeats_matches(spark):
-    p = people(spark, [("ada", 1, 2, "3"), ("bo", 2, 1, "2")])
-    v = vehicles(spark, [("car", 2, "3"), ("car2", 2, "4"), ("car3", 1, "4"), ("car4", 2, "3")])
+def test_left_join_keeps_every_match(spark):
+    p, v = fleet(spark)
     out = joins.left_join_composite(p, v, ["orderId", "version"], ["orderId", "carVersion"], ["vehicleName"])
-    assert out.count() == 3
+    # Two persons with four vehicle rows each, and one without any.
+    assert out.count() == 2 * 4 + 1
 
 
 def test_null_key_parts_match_and_absent_differs_from_all_null(spark):
@@ -150,7 +156,7 @@ def test_fanout_counts_pairs(spark):
 def test_hot_names_are_the_frequent_ones(spark):
     names = spark.createDataFrame([("Ann",)] * 30 + [("Bo",)] * 3 + [(None,)] * 50 + [(f"n{i}",) for i in range(67)], "name string")
     assert joins.find_hot_names(names, "name", min_share=0.1) == ["Ann"]
-    assert joins.find_hot_names(names, "name", min_share=0.02, max_names=1) == ["Ann"]
+    assert joins.find_hot_names(names, "name", min_share=0.02) == ["Ann", "Bo"]
     assert joins.find_hot_names(names.where("name IS NULL"), "name") == []
 
 
