@@ -120,8 +120,10 @@ def document_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str
 
     `labels` has doc_id, quality and toxic; `targets` gives each domain's share of all tokens.
     The mix holds as many tokens as its most plentiful target domain can fill without repeating.
-    `copies` rounds the rate up or down by a hash of doc_id, so that it is right on average and
-    the same in every run. Texts without words have no tokens; null texts count as empty.
+    `copies` rounds the rate up or down by a hash of doc_id, the same in every run and right on
+    average, but for rates from one half to one: these always give one copy, so that rounding
+    drops no document that mostly belongs to the mix. Texts without words have no tokens; null
+    texts count as empty.
     """
     model = DomainModel(staged(_sample(documents, labels), "labelled"))
 
@@ -153,4 +155,4 @@ def document_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str
     rated = posteriors.mapInArrow(rate, "doc_id long, n_words long, domains array<double>, rate double")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return rated.select("doc_id", "n_words", *[F.col("domains")[i].alias(d) for i, d in enumerate(DOMAINS)],
-                        "rate", F.floor(F.col("rate") + draw).alias("copies"))
+                        "rate", F.greatest(F.floor(F.col("rate") + draw), (F.col("rate") >= 0.5).cast("long")).alias("copies"))

@@ -67,3 +67,4 @@ def test_held_out_quality_and_mix(spark):
     rates = document_rates(docs, labels, {"clean": 0.9, "low_quality": 0.1, "toxic": 0.0}).collect()
     tokens = {name: sum(r.n_words * r.rate * r[name] for r in rates) for name in ("clean", "low_quality")}
     assert len(rates) == len(rows) and abs(tokens["clean"] / sum(tokens.values()) - 0.9) < 0.02
+    assert all(r.copies >= 1 for r in rates if r.rate >= 0.5) and all(abs(r.copies - r.rate) <= 1 for r in rates)
