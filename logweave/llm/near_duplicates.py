@@ -102,6 +102,7 @@ def connected(links: DataFrame, name: str = "components") -> DataFrame:
     the longest chain, and links only ever shrink to stars.
     """
     edges = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)
+    before = _digest(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -111,9 +112,10 @@ def connected(links: DataFrame, name: str = "components") -> DataFrame:
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                                  F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         small = staged(small.select("e.*").where("a != b").distinct(), name)
-        if _digest(small) == _digest(edges):
+        now = _digest(small)
+        if now == before:
             return small.select(F.col("a").alias("member"), F.col("b").alias("component"))
-        edges = small
+        edges, before = small, now
 
 
 def _digest(edges: DataFrame):
@@ -148,19 +150,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sets = staged(documents.select(F.col("doc_id").cast("long"), "text").join(
         members.select(F.col("member").alias("doc_id")).hint("merge"), "doc_id", "left_semi").mapInArrow(
             _full_sets, "member long, shingles array<long>").dropDuplicates(["member"]), "shingle_sets")
-    links = staged(_confirmed(_pivot_pairs(buckets.join(members, "member"), F.col("degree")), sets), "links")
+    found = connected(staged(_confirmed(_pivot_pairs(buckets.join(members, "member"), F.col("degree")), sets), "links"))
     tried, quiet = 0, 0
-    while True:
-        found = connected(links)
-        if quiet == QUIET_ROUNDS:
-            break
+    while quiet < QUIET_ROUNDS:
         tried += 1
         labelled = buckets.join(found, "member", "left").withColumn("component", F.coalesce("component", "member"))
         mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         open_buckets = staged(labelled.join(mixed.select("key"), "key"), "open_buckets")
         more = staged(_confirmed(_across(open_buckets, tried), sets), "links")
-        quiet = 0 if more.take(1) else quiet + 1
-        links = links.union(more)
+        if more.isEmpty():
+            quiet += 1
+            continue
+        quiet = 0
+        # Components so far are stars, which new links join.
+        found = connected(found.select(F.col("member").alias("a"), F.col("component").alias("b")).union(more))
     copies = known.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("member")).join(found, "member", "left")
     groups = copies.select("set_hash", "n_shingles", F.coalesce("component", "member").alias("component_id"))
     out = described.join(groups, ["set_hash", "n_shingles"], "left")
