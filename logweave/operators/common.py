@@ -7,27 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by `join_small`.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join `big` with a side expected to be small, broadcasting it only when it is.
-
-    The small side is counted first (it comes from small or pre-aggregated
-    input, so the count is cheap). Up to `max_rows` rows it is broadcast and
-    the big side is joined where it lies, without a shuffle; beyond that
-    the join is left to the planner (sort-merge or shuffled hash with AQE).
+from logweave.workspace import stored
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join `big` with a side that is usually small but costly to compute.
+
+    The small side is computed once and stored, so the planner knows its size
+    in bytes: it broadcasts the side if that is below the session's limit,
+    and `big` is then joined where it lies. Otherwise both sides are shuffled.
     """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(stored(small, "join_side"), on, how)
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], keep: Sequence[str]) -> DataFrame:

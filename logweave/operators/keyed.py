@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,29 +56,36 @@ def reduce_by_key(
 ) -> DataFrame:
     """Fold all rows of each key into one with a user's two-row function.
 
-    `fold(a, b)` takes two rows as dicts and returns one; it must be
-    associative, as rows are folded in no fixed order. The fold runs twice,
-    each time as one pass per partition over Arrow batches: first inside
-    each input partition (one row per key per partition, the map-side
-    combine), then after hash-partitioning the partial rows by key, so each
-    key's partial rows meet in one partition. A key therefore brings at most
-    one row per input partition to the second pass, however many rows it has.
+    `fold(a, b)` takes two rows as dicts of Python values and returns one; it
+    must be associative, as rows are folded in no fixed order. The fold runs
+    twice over rows sorted by key: first inside each input partition (the
+    map-side combine), then after hash-partitioning the partial rows by key.
+    A key therefore brings at most one row per input partition to the second
+    pass, and a task holds one open row and one batch, however many keys it has.
     """
     schema = schema or df.schema
-    cols = schema.fieldNames()
     key_list = list(keys)
 
     def key_of(row: dict) -> tuple:
-        return tuple(None if pd.isna(row[k]) else row[k] for k in key_list)
+        return tuple("NaN" if row[k] != row[k] else row[k] for k in key_list)
 
-    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
+    def fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout, key, held = None, None, None
         for batch in batches:
-            for row in batch.to_dict("records"):
+            layout, done = batch.schema, []
+            for row in batch.to_pylist():
                 k = key_of(row)
-                acc[k] = fold(acc[k], row) if k in acc else row
-        if acc:
-            yield pd.DataFrame(list(acc.values()), columns=cols)
-
-    combined = df.select(*cols).mapInPandas(fold_partition, schema)
-    return combined.repartition(*key_list).mapInPandas(fold_partition, schema)
+                if held is not None and k == key:
+                    held = fold(held, row)
+                    continue
+                if held is not None:
+                    done.append(held)
+                key, held = k, row
+            if done:
+                yield pa.RecordBatch.from_pylist(done, schema=layout)
+        if held is not None:
+            yield pa.RecordBatch.from_pylist([held], schema=layout)
+
+    rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    combined = rows.sortWithinPartitions(*key_list).mapInArrow(fold_runs, schema)
+    return combined.repartition(*key_list).sortWithinPartitions(*key_list).mapInArrow(fold_runs, schema)

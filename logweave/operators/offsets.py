@@ -95,8 +95,8 @@ def archive_completeness(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per broker snapshot: offsets held, how many are archived, and archived records past its end.
 
     Snapshots have a handful of rows per topic partition, so they are
-    joined to the distinct stored offsets where those lie (broadcast after
-    a size check) and the counts are aggregated per snapshot.
+    joined to the distinct stored offsets where those lie (broadcast if the
+    planner finds them small) and the counts are aggregated per snapshot.
     """
     snaps = snapshots.select(*TP, "snapshot_at", "log_start_offset", "end_offset")
     pos = distinct_positions(log)
@@ -209,7 +209,7 @@ def read_ranges(log: DataFrame, ranges: DataFrame, block_size: int = BLOCK_SIZE)
     bounded by the ranges plus the stored span in blocks.
     """
     merged = merge_ranges(ranges).select(*TP, "from_offset", "until_offset")
-    extents = distinct_positions(log).groupBy(*TP).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    extents = log.groupBy(*TP).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     blocks = _blocks_of_ranges(merged, extents, block_size)
     tagged = log.withColumn("_blk", block_of(F.col("offset"), block_size))
     hit = join_small(tagged, blocks, [*TP, "_blk"]).where(

@@ -114,6 +114,13 @@ def test_fold_combines_before_the_shuffle(spark):
     assert out.collect()[0].v == sum(range(1000))
 
 
+def test_fold_keeps_large_longs_beside_nulls(spark):
+    rows = [(k, v) for k in ("a", None, "b") for v in (2**53 + 1, None, 5)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(3)
+    out = keyed.reduce_by_key(df, ["k"], lambda a, b: max(a, b, key=lambda r: r["v"] or 0))
+    assert sorted(map(str, out.collect())) == sorted(f"Row(k={k!r}, v={2**53 + 1})" for k in ("a", None, "b"))
+
+
 def test_typed_map_cleans_names(spark):
     out = record_jobs.typed_map_udf(spark, data_dir("sf0.01"))
     rows = out.where(F.col("name") == " mira  quenby-holt").limit(1).collect()
