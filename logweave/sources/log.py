@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.schemas import LOG_SCHEMA, POSITION, UNIQUE_POSITIONS, check_schema
-from logweave.workspace import new_run_dir, stored
+from logweave.workspace import stored
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -167,31 +167,21 @@ def unique_records(log: DataFrame, columns: Sequence[str] | None = None) -> Data
     return projected.distinct()
 
 
-# Most copied positions for which `drop_copies` broadcasts the copied set.
-COPIED_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def drop_copies(log: DataFrame, max_broadcast_rows: int = COPIED_BROADCAST_MAX_ROWS) -> DataFrame:
+def drop_copies(log: DataFrame) -> DataFrame:
     """One row per log position, shuffling only the copied records when they are few.
 
     `unique_records` shuffles every row, payload included. Here the
     positions held by more than one row are found first, with a narrow
     aggregate that combines map-side, and stored in a fresh folder under the
-    shared work root. If there are at most `max_broadcast_rows` of them, the
-    set is broadcast: rows at other positions are kept where they lie, and
-    only rows at copied positions go through a de-duplicating shuffle.
-    Otherwise every row is shuffled as in `unique_records`.
+    shared work root, so the planner knows the set's size. While it can be
+    broadcast, rows at other positions are kept where they lie, and only rows
+    at copied positions go through a de-duplicating shuffle.
     """
     if log.isStreaming or is_marked_unique(log):
         return unique_records(log)
-    spark = log.sparkSession
-    path = f"{new_run_dir(spark, 'copied_positions')}/positions"
-    log.groupBy(*POSITION).count().where(F.col("count") > 1).select(*POSITION).write.parquet(path)
-    copied = spark.read.parquet(path)
-    if copied.count() > max_broadcast_rows:
-        return unique_records(log)
-    singles = log.join(F.broadcast(copied), list(POSITION), "left_anti").select(*log.columns)
-    repeated = log.join(F.broadcast(copied), list(POSITION), "left_semi").select(*log.columns).distinct()
+    copied = stored(log.groupBy(*POSITION).count().where(F.col("count") > 1).select(*POSITION), "copied_positions")
+    singles = log.join(copied, list(POSITION), "left_anti").select(*log.columns)
+    repeated = log.join(copied, list(POSITION), "left_semi").select(*log.columns).distinct()
     return singles.unionByName(repeated)
 
 

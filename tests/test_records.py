@@ -162,11 +162,14 @@ def test_typed_map_runs_on_a_stream(spark, run_dir):
     assert got == {1: ("  ann   lee ", "Ann Lee"), 2: ("b�x", None), 3: (None, None)}
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_drop_copies_keeps_one_row_per_position(spark, limit):
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_drop_copies_keeps_one_row_per_position(spark, limit, request):
     from logweave.sources.log import drop_copies
 
     log = read_log(spark, f"{data_dir('odd')}/log_records.parquet")
-    got = drop_copies(log, max_broadcast_rows=limit)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    request.addfinalizer(lambda before=spark.conf.get(name): spark.conf.set(name, before))
+    spark.conf.set(name, limit)
+    got = drop_copies(log)
     assert got.count() == log.distinct().count() == log.select("topic", "partition", "offset").distinct().count()
     assert got.exceptAll(log.distinct()).count() == 0
