@@ -7,8 +7,10 @@ once per left-out symbol, and such pairs always share an index key. Candidate li
 on the full shingle sets.
 
 Documents with equal sets are one class from the start. In an index bucket, members are compared
-with a pivot, never with each other: first with the member that meets most others, then, while a
-bucket still spans several components, with pivots drawn anew.
+with a pivot: first with the member that meets most others, then with pivots drawn from other
+components. That joins most of each group cheaply. The members of buckets that still span several
+components are then joined exactly: two linked sets always share one of their rarest shingles, so
+only members of different components that do are compared.
 """
 
 from __future__ import annotations
@@ -19,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.hashing import SpanHasher, mix, text_blocks, words_of
+from logweave.llm.quality import summed
 from logweave.llm.repeats import table
 from logweave.llm.staging import staged
 
 SIMILARITY = 80
 SYMBOLS, CHUNK = 48, 6
-QUIET_ROUNDS = 2
+# Rounds of drawn pivots before the exact join. They only save it work.
+ROUNDS = 2
+# Shingles are counted in 2**COUNT_BITS bins, which order them from rare to common.
+COUNT_BITS = 18
 _SEEDS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _SLOTS = np.arange(SYMBOLS, dtype=np.uint64)
 # Positions in the signature of the symbols that each index key joins.
@@ -151,19 +157,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         members.select(F.col("member").alias("doc_id")).hint("merge"), "doc_id", "left_semi").mapInArrow(
             _full_sets, "member long, shingles array<long>").dropDuplicates(["member"]), "shingle_sets")
     found = connected(staged(_confirmed(_pivot_pairs(buckets.join(members, "member"), F.col("degree")), sets), "links"))
-    tried, quiet = 0, 0
-    while quiet < QUIET_ROUNDS:
-        tried += 1
-        labelled = buckets.join(found, "member", "left").withColumn("component", F.coalesce("component", "member"))
-        mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        open_buckets = staged(labelled.join(mixed.select("key"), "key"), "open_buckets")
-        more = staged(_confirmed(_across(open_buckets, tried), sets), "links")
-        if more.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
-        # Components so far are stars, which new links join.
-        found = connected(found.select(F.col("member").alias("a"), F.col("component").alias("b")).union(more))
+    for seed in range(ROUNDS):
+        found = _joined(found, _across(_open_buckets(buckets, found), seed), sets)
+    found = _joined(found, _rare_pairs(_open_buckets(buckets, found), sets), sets)
     copies = known.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("member")).join(found, "member", "left")
     groups = copies.select("set_hash", "n_shingles", F.coalesce("component", "member").alias("component_id"))
     out = described.join(groups, ["set_hash", "n_shingles"], "left")
@@ -173,11 +169,88 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def _open_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """Members and components of the buckets that span several components."""
+    labelled = buckets.join(found, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return staged(labelled.join(mixed.select("key"), "key").select("key", "member", "component"), "open_buckets")
+
+
+def _joined(found: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components after the linked ones of `pairs` are added."""
+    more = staged(_confirmed(pairs, sets), "links")
+    if more.isEmpty():
+        return found
+    # Components so far are stars, which new links join.
+    return connected(found.select(F.col("member").alias("a"), F.col("component").alias("b")).union(more))
+
+
 def _across(buckets: DataFrame, seed: int) -> DataFrame:
-    """Each bucket member with a pivot of another component, drawn by a seeded hash."""
+    """Each bucket member with a pivot of another component; a seeded hash draws both."""
     rank = F.struct(F.xxhash64("member", F.lit(seed)), "member")
     drawn = buckets.groupBy("key", "component").agg(F.max(rank).alias("drawn"))
-    ends = drawn.groupBy("key").agg(F.min(F.struct("component", "drawn")).alias("low"), F.max(F.struct("component", "drawn")).alias("high"))
+    place = F.struct(F.xxhash64("component", F.lit(seed)), "component", "drawn")
+    ends = drawn.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     other = F.when(F.col("component") == F.col("low.component"), F.col("high.drawn.member")).otherwise(F.col("low.drawn.member"))
     pairs = buckets.join(ends, "key").select("member", other.alias("pivot"))
     return pairs.select(F.greatest("member", "pivot").alias("a"), F.least("member", "pivot").alias("b")).distinct()
+
+
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _bin_counts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.bincount(_bins(batch.column("shingles").flatten().to_numpy()), minlength=1 << COUNT_BITS).astype(float)
+
+
+def _rarest(counts: np.ndarray):
+    """The shingles of each set, from the rarest on, of which a linked set of its size or less must share one."""
+
+    def rows(batches):
+        for batch in batches:
+            lists = batch.column("shingles")
+            ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            parts = [np.zeros(0, np.int64)]
+            for r in range(len(lists)):
+                own = values[ends[r] : ends[r + 1]]
+                parts.append(own[np.lexsort((own, counts[_bins(own)]))[: len(own) + 1 + -SIMILARITY * len(own) // 100]])
+            taken = np.array([len(p) for p in parts[1:]], np.int64)
+            at = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+            yield table("shingle at size member component", np.concatenate(parts), at, np.repeat(np.diff(ends), taken).astype(np.int64),
+                        *(np.repeat(batch.column(c).to_numpy(), taken) for c in ("member", "component")))
+
+    return rows
+
+
+def _rare_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair of bucket members in different components that can be linked by the shingles they share.
+
+    Linked sets of a and b shingles share at least `least(a, b)`. With all shingles in one order,
+    their first common one therefore has that many places from it to the end of either set.
+    """
+
+    def least(a, b):
+        return F.ceil(SIMILARITY * (a + b) / F.lit(100 + SIMILARITY))
+
+    known = sets.join(buckets.select("member", "component").distinct(), "member")
+    counts = summed(known.select("shingles"), _bin_counts)
+    counts = np.zeros(1 << COUNT_BITS) if counts is None else counts
+    rare = staged(known.mapInArrow(_rarest(counts.astype(np.int64)), "shingle long, at long, size long, member long, component long"),
+                  "rare_shingles")
+    # One side of each pair lies outside the shingle's largest component, so that members of one
+    # large component never meet each other.
+    held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = held.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    rare = staged(rare.join(largest.select("shingle", F.col("top.component").alias("largest")), "shingle"), "shared_shingles")
+    # The smaller set of a pair must hold the shingle even earlier; `smaller` says which side that is.
+    early = F.col("at") + least(F.col("size"), F.col("size")) <= F.col("size")
+    sides = [rare.withColumn("smaller", F.explode(F.when(early, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(larger)))))
+             for larger in (0, 1)]
+    x, y = sides[0].where("component != largest").alias("x"), sides[1].alias("y")
+    shared = least(F.col("x.size"), F.col("y.size"))
+    fits = F.when(F.col("x.smaller") == 1, F.col("x.size") <= F.col("y.size")).otherwise(F.col("x.size") >= F.col("y.size"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.smaller") == F.col("y.smaller"))
+                   & (F.col("x.component") != F.col("y.component")) & fits
+                   & (F.col("x.at") + shared <= F.col("x.size")) & (F.col("y.at") + shared <= F.col("y.size")))
+    return pairs.select(F.greatest("x.member", "y.member").alias("a"), F.least("x.member", "y.member").alias("b")).distinct()

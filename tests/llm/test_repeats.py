@@ -1,6 +1,7 @@
 """Repeated strings and near-duplicates against brute force, on small rows that include odd ones."""
 
 import hashlib
+import random
 
 from logweave.llm.near_duplicates import near_duplicate_groups
 from logweave.llm.sentence_repeats import remove_repeated_sentences
@@ -55,3 +56,22 @@ def test_groups_are_those_of_all_pairs(spark):
     assert found[7] == (99, 6, False) and found[6] == (99, 6, True)
     assert found[9][1] == 1 and found[8] == (1, 8, True) and found[5] == (0, 5, True) and found[4] == (0, 4, True)
     assert found[None][2]
+
+
+def test_links_within_a_family_of_related_texts_are_all_found(spark):
+    draw, rows = random.Random(5), []
+    for pair in range(250):
+        # Pairs overlap by about 82 in 100, texts of different pairs by less than 80.
+        places = draw.sample(range(1, 399, 2), 34)
+        text = [f"base{i}" for i in range(400)]
+        for i in places[:15]:
+            text[i] = f"own{pair}x{i}"
+        rows.append((2 * pair, " ".join(text)))
+        for i in places[15:]:
+            text[i] = f"other{pair}x{i}"
+        rows.append((2 * pair + 1, " ".join(text)))
+    sets = [set(zip(text.split(), text.split()[1:])) for _, text in rows]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    assert links == [(a, a + 1) for a in range(0, 500, 2)]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(500)}
