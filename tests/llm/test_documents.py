@@ -21,6 +21,19 @@ def test_boilerplate_lines_deplete_documents(spark):
     assert got[102].n_dup_lines == 2 and not got[102].kept
 
 
+def test_documents_of_a_long_notice_are_depleted(spark):
+    notice = "\n".join(" ".join(f"notice{i}x{j}" for j in range(6)) for i in range(20))
+    rows = [(i, f"{PROSE[i]} {PROSE[i + 1]}\n{notice}\n{PROSE[i + 2]}") for i in range(30)] + [(40, f"little else\n{notice}\nto read")]
+    # A text in many copies, and one that repeats a line of its own in varied places.
+    rows += [(i, PROSE[50].replace(" w1", "\nw1")) for i in range(50, 70)]
+    rows += [(80, "\n".join(f"{PROSE[55]}\n{line}" for line in PROSE[33:48]))]
+    got = {r[0].doc_id: r for r in judge_documents(spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")).collect()}
+    assert not got[40].base_failed and not got[40].kept and got[40].n_boilerplate_words == 120
+    assert all(r.kept and r.n_boilerplate_words == 120 for i, r in got.items() if i < 30)
+    assert all(r.kept and r.n_boilerplate_words == 0 for i, r in got.items() if 50 <= i < 70)
+    assert got[80].n_boilerplate_words == 0
+
+
 def test_shared_spans_and_short_items_are_hit(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     docs = [(1, "start " + item.upper() + " stop"), (2, item.replace("zeta", "other")), (3, None), (4, "say red fox now"), (5, "")]
