@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
-Markup is stripped into lines, one per block element. Parts that their element, class or role
-names as boilerplate leave empty lines. Sums of text length over a sliding window of lines
+Markup is stripped into lines, one per block element, without the parts that their element, class
+or role names as boilerplate. Text outside an article leaves empty lines. Sums of text length over a sliding window of lines
 surge where a body of text begins and dive to nothing where it ends; the largest such
 body is the main text.
 """
@@ -35,7 +35,7 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class PageLines(HTMLParser):
-    """Lines of a page as (text, inside an article); boilerplate gives empty lines."""
+    """Lines of a page as (text, inside an article), without boilerplate."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -47,8 +47,8 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip(" ")
         self.parts.clear()
-        if text:
-            self.lines.append(("" if self.dropped else text, self.bodies > 0))
+        if text and not self.dropped:
+            self.lines.append((text, self.bodies > 0))
 
     def _is_boilerplate(self, tag: str, attrs) -> bool:
         if tag in DROPPED:
@@ -104,7 +104,7 @@ def main_text(html: str | None) -> str:
     page._end_line()
     lines = page.lines
     # With an article on the page, text outside it weighs nothing.
-    marked = any(inside and text for text, inside in lines)
+    marked = any(inside for _, inside in lines)
     texts = [text if inside or not marked else "" for text, inside in lines]
     sizes = np.array([len(t) for t in texts] + [0] * WINDOW)
     if not sizes.any():

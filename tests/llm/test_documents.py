@@ -52,6 +52,12 @@ def test_only_the_article_is_main_text():
     assert main_text(None) == "" and main_text("<p>") == ""
 
 
+def test_the_whole_article_is_main_text():
+    links = "<aside><ul><li>x</li><li>y</li><li>z</li></ul></aside>"
+    assert main_text(f"<article><p>A</p>{links}<p>B</p></article>") == "A\nB"
+    assert main_text(f"<div><p>A</p>{links}<p>B</p></div>") == "A\nB"
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(1, "http://a.example/x y", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, None), (4, "http://a.example/z", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
