@@ -1,6 +1,7 @@
 """Remove sentences that lie in a passage which also occurs earlier in the collection.
 
-From each sentence on, a run takes as many consecutive sentences as reach `min_words` words.
+From each sentence on, and back from each sentence, a run takes as many consecutive sentences as
+reach `min_words` words. So every sentence of a repeated passage lies in a run inside the passage.
 Equal runs are joined across all documents; the sentences of every run but the first go.
 """
 
@@ -44,7 +45,12 @@ def _sentence_runs(min_words: int):
             borders = np.append(first, len(opens))
             text = np.searchsorted(words.bounds, first, "right") - 1
             end = borders[np.minimum(np.searchsorted(borders, first + min_words), len(first))]
-            whole = (end <= words.bounds[text + 1]) & (end - first >= min_words)
+            last = borders[1:]
+            back = first[np.maximum(np.searchsorted(first, last - min_words, "right") - 1, 0)]
+            # Runs that both directions find count once.
+            new = end[np.searchsorted(first, back)] != last
+            first, end, text = np.append(first, back[new]), np.append(end, last[new]), np.append(text, text[new])
+            whole = (first >= words.bounds[text]) & (end <= words.bounds[text + 1]) & (end - first >= min_words)
             first, end, text = first[whole], end[whole], text[whole]
             start = words.starts[first]
             yield (SpanHasher(words.hashes).spans(first, end), doc[text + block.first],

@@ -49,6 +49,13 @@ def test_later_passages_lose_their_sentences(spark):
     assert got[None].text == ""
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    passage = " ".join(WORDS[:30]) + ". " + " ".join(WORDS[30:40]) + "."
+    rows = [(1, passage), (2, passage), (3, f"Before it. {passage} After it.")]
+    got = {r.doc_id: r.text for r in remove_repeated_sentences(frame(spark, rows)).collect()}
+    assert got == {1: passage, 2: "", 3: "Before it.  After it."}
+
+
 def test_groups_are_those_of_all_pairs(spark):
     got = near_duplicate_groups(frame(spark, TEXTS)).collect()
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got}
