@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
 Markup is stripped into lines, one per block element, without the parts that their element, class
-or role names as boilerplate. Text outside an article leaves empty lines. Sums of text length over a sliding window of lines
+or role names as boilerplate. Such a name is no proof: an element that holds most of the text stays. Text outside an article leaves empty lines. Sums of text length over a sliding window of lines
 surge where a body of text begins and dive to nothing where it ends; the largest such
 body is the main text.
 """
@@ -9,6 +9,7 @@ body is the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -22,47 +23,55 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section summary
 table tbody td tfoot th thead title tr ul""".split())
 # Elements that never hold main text.
-DROPPED = frozenset("""aside button canvas dialog footer form iframe menu nav noscript object script select style svg
+DROPPED = frozenset("""aside button canvas dialog footer iframe menu nav noscript object script select style svg
 template textarea title""".split())
 # Words in a class, id or role that name boilerplate.
 NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
 popup promo promotion recommended related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 BODIES = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _NAME = re.compile(r"[a-z]+")
 
 
 class PageLines(HTMLParser):
-    """Lines of a page as (text, inside an article), without boilerplate."""
+    """Lines of a page as (text, inside an article, numbers of the doubtful elements around it).
+
+    Elements are doubtful if only a name or a form marks them as boilerplate. An article counts 2
+    if it lies in no doubtful element, else 1.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
-        self.bodies = 0
+        self.bodies, self.inside = 0, 0
         self.dropped, self.depth = "", 0
+        # Open doubtful elements: tag, depth of that tag, number, and bodies open before it.
+        self.doubtful: list[list] = []
+        self.numbered = 0
 
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip(" ")
         self.parts.clear()
         if text and not self.dropped:
-            self.lines.append((text, self.bodies > 0))
+            self.lines.append((text, self.inside if self.bodies else 0, tuple(d[2] for d in self.doubtful)))
 
     def _is_boilerplate(self, tag: str, attrs) -> bool:
-        if tag in DROPPED:
+        if tag in DROPPED or (tag == "header" and not self.bodies):
             return True
+        return tag not in BODIES and tag not in ("html", "body") and any(
+            name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
+
+    def _is_doubtful(self, tag: str, attrs) -> bool:
         if tag in BODIES or tag in ("html", "body"):
             return False
-        if tag == "header" and not self.bodies:
-            return True
-        for name, value in attrs:
-            if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
-            if name in ("class", "id", "role") and value and not NAMES.isdisjoint(_NAME.findall(value.lower())):
-                return True
-        return False
+        # The id of a heading or of an article's section is taken from its subject.
+        names = ("class", "role") if tag in HEADINGS or (tag == "section" and self.bodies) else ("class", "id", "role")
+        return tag == "form" or any(
+            name in names and value and not NAMES.isdisjoint(_NAME.findall(value.lower())) for name, value in attrs)
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -72,37 +81,66 @@ class PageLines(HTMLParser):
         if self.dropped:
             self.depth += tag == self.dropped
         elif tag not in VOID:
+            for element in self.doubtful:
+                element[1] += tag == element[0]
             if self._is_boilerplate(tag, attrs):
                 if tag not in BLOCKS:
                     self._end_line()
                 self.dropped, self.depth = tag, 1
-            self.bodies += tag in BODIES
+            elif self._is_doubtful(tag, attrs):
+                if tag not in BLOCKS:
+                    self._end_line()
+                self.doubtful.append([tag, 1, self.numbered, self.bodies])
+                self.numbered += 1
+            elif tag in BODIES:
+                if not self.bodies:
+                    self.inside = 1 if self.doubtful else 2
+                self.bodies += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in BLOCKS or tag == self.dropped:
+        if tag in BLOCKS or tag == self.dropped or any(tag == d[0] and d[1] == 1 for d in self.doubtful):
             self._end_line()
         if self.dropped:
             self.depth -= tag == self.dropped
-            if not self.depth:
-                self.dropped = ""
+            if self.depth:
+                return
+            self.dropped = ""
         elif tag in BODIES and self.bodies:
             self.bodies -= 1
+        for element in self.doubtful:
+            element[1] -= tag == element[0]
+        closed = next((i for i, element in enumerate(self.doubtful) if not element[1]), None)
+        if closed is not None:
+            self.bodies = min(self.bodies, self.doubtful[closed][3])
+            del self.doubtful[closed:]
 
     def handle_data(self, data):
         self.parts.append(data)
 
 
+def _without_boilerplate(lines: list[tuple[str, int, tuple[int, ...]]]) -> list[tuple[str, bool]]:
+    """Lines as (text, inside an article), less the doubtful elements that hold at most half of the article's text."""
+    clear = any(inside == 2 for _, inside, _ in lines)
+    total, held = 0, Counter()
+    for text, inside, around in lines:
+        if inside == 2 or not clear:
+            total += len(text)
+            for number in around:
+                held[number] += len(text)
+    return [(text, inside > 0) for text, inside, around in lines if all(2 * held[n] > total for n in around)]
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by line breaks; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page._end_line()
-    lines = page.lines
+    lines = _without_boilerplate(page.lines)
     # With an article on the page, text outside it weighs nothing.
     marked = any(inside for _, inside in lines)
     texts = [text if inside or not marked else "" for text, inside in lines]

@@ -58,6 +58,15 @@ def test_the_whole_article_is_main_text():
     assert main_text(f"<div><p>A</p>{links}<p>B</p></div>") == "A\nB"
 
 
+def test_names_of_boilerplate_keep_article_text():
+    page = "<article><h2 id='related-work'>Related</h2><section id='social-history'><p>Past</p></section><p>A longer end</p></article>"
+    assert main_text(page) == "Related\nPast\nA longer end"
+    comments = "<div class='comments'><article><p>Nice</p></article></div>"
+    assert main_text(f"<div class='has-sidebar'>{page}{comments}</div>") == "Related\nPast\nA longer end"
+    assert main_text(f"{page}<div class='comments'><article>{'Very nice. ' * 20}</article></div>") == "Related\nPast\nA longer end"
+    assert main_text("<form><div class='has-sidebar'><p>Long enough text</p><div class='ad'>Buy</div></div></form>") == "Long enough text"
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(1, "http://a.example/x y", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, None), (4, "http://a.example/z", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
