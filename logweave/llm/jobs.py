@@ -59,8 +59,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents, each under its smallest id."""
-    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"))
+    """Groups of documents that share most of their word pairs, each under its smallest id."""
+    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), shingle_words=2)
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

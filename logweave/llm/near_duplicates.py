@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by the overlap of their two-word shingles.
+"""Group near-duplicate documents by the overlap of their shingles, runs of a few words.
 
 Signatures of SYMBOLS min-hashes estimate the overlap. A signature is cut into chunks of CHUNK
 symbols. By the pigeonhole principle, two signatures that differ in at most
@@ -26,6 +26,7 @@ from logweave.llm.repeats import table
 from logweave.llm.staging import staged
 
 SIMILARITY = 80
+SHINGLE_WORDS = 5
 SYMBOLS, CHUNK = 48, 6
 # Rounds of drawn pivots before the exact join. They only save it work.
 ROUNDS = 2
@@ -38,14 +39,15 @@ _KEYS = np.array([[c + i for i in range(CHUNK) if i != left_out]
                   for c in range(0, SYMBOLS, CHUNK) for left_out in range(CHUNK)])
 
 
-def shingle_sets(batch: pa.RecordBatch):
+def shingle_sets(batch: pa.RecordBatch, length: int):
     """Yield (row, sorted distinct shingle hashes) for each text of a batch."""
     for block in text_blocks(batch.column("text")):
         words = words_of(block)
-        pairs = SpanHasher(words.hashes).runs(2)
+        hasher = SpanHasher(words.hashes)
+        runs = hasher.runs(length)
         for r in range(block.last - block.first):
             a, b = words.bounds[r], words.bounds[r + 1]
-            yield block.first + r, np.unique(pairs[a : b - 1] if b - a > 1 else words.hashes[a:b])
+            yield block.first + r, np.unique(runs[a : b + 1 - length] if b - a >= length else hasher.spans(np.arange(a, min(a + 1, b)), b))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -62,23 +64,29 @@ def index_keys(low: np.ndarray) -> np.ndarray:
     return mix(parts.sum(axis=1, dtype=np.uint64) + np.arange(len(_KEYS), dtype=np.uint64))
 
 
-def _described(batches):
-    for batch in batches:
-        shingles, sets, keys = [], [], []
-        for _, found in shingle_sets(batch):
-            shingles.append(len(found))
-            sets.append(mix(found).sum(dtype=np.uint64) if len(found) else np.uint64(0))
-            keys.append(index_keys(signature(found)).view(np.int64) if len(found) else [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(shingles, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)),
-             pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_hash", "keys"])
+def _described(length: int):
+    def rows(batches):
+        for batch in batches:
+            shingles, sets, keys = [], [], []
+            for _, found in shingle_sets(batch, length):
+                shingles.append(len(found))
+                sets.append(mix(found).sum(dtype=np.uint64) if len(found) else np.uint64(0))
+                keys.append(index_keys(signature(found)).view(np.int64) if len(found) else [])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(shingles, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_hash", "keys"])
 
+    return rows
 
-def _full_sets(batches):
-    for batch in batches:
-        sets = [mix(found).view(np.int64) for _, found in shingle_sets(batch)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                         names=["member", "shingles"])
+
+def _full_sets(length: int):
+    def rows(batches):
+        for batch in batches:
+            sets = [mix(found).view(np.int64) for _, found in shingle_sets(batch, length)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+                                             names=["member", "shingles"])
+
+    return rows
 
 
 def _overlap(batches):
@@ -135,16 +143,16 @@ def _pivot_pairs(buckets: DataFrame, order: F.Column) -> DataFrame:
     return pairs.select(F.greatest("member", "pivot").alias("a"), F.least("member", "pivot").alias("b")).distinct()
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of `documents` (doc_id, text).
 
-    Links join documents whose distinct two-word shingles overlap by at least 80 in 100;
-    component_id is the smallest doc_id reachable over links. A text of one word has that word as
-    its set. Texts without words have an empty set and are linked with nothing; so are null ids,
+    Links join documents whose distinct shingles of `shingle_words` words overlap by at least 80 in 100;
+    component_id is the smallest doc_id reachable over links. A shorter text is one
+    shingle. Texts without words have an empty set and are linked with nothing; so are null ids,
     which form their own component and are kept. Rows that repeat an id share its component.
     """
     described = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _described, "doc_id long, n_shingles long, set_hash long, keys array<long>"), "signatures")
+        _described(shingle_words), "doc_id long, n_shingles long, set_hash long, keys array<long>"), "signatures")
     known = described.where("doc_id is not null and n_shingles > 0")
     # Equal sets form a class under its smallest id.
     classes = known.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("size"),
@@ -155,7 +163,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     members = buckets.groupBy("member").agg(F.sum("size").alias("degree"))
     sets = staged(documents.select(F.col("doc_id").cast("long"), "text").join(
         members.select(F.col("member").alias("doc_id")).hint("merge"), "doc_id", "left_semi").mapInArrow(
-            _full_sets, "member long, shingles array<long>").dropDuplicates(["member"]), "shingle_sets")
+            _full_sets(shingle_words), "member long, shingles array<long>").dropDuplicates(["member"]), "shingle_sets")
     found = connected(staged(_confirmed(_pivot_pairs(buckets.join(members, "member"), F.col("degree")), sets), "links"))
     for seed in range(ROUNDS):
         found = _joined(found, _across(_open_buckets(buckets, found), seed), sets)

@@ -57,7 +57,7 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
 
 
 def test_groups_are_those_of_all_pairs(spark):
-    got = near_duplicate_groups(frame(spark, TEXTS)).collect()
+    got = near_duplicate_groups(frame(spark, TEXTS), 2).collect()
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got}
     assert len(got) == len(TEXTS)
     assert found[7] == (99, 6, False) and found[6] == (99, 6, True)
@@ -80,5 +80,13 @@ def test_links_within_a_family_of_related_texts_are_all_found(spark):
     sets = [set(zip(text.split(), text.split()[1:])) for _, text in rows]
     links = [(a, b) for b in range(len(sets)) for a in range(b) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
     assert links == [(a, a + 1) for a in range(0, 500, 2)]
-    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, rows), 2).collect()}
     assert got == {i: i - i % 2 for i in range(500)}
+
+
+def test_texts_with_scattered_edits_stay_apart_by_default(spark):
+    edited = [f"edit{i}" if i % 30 == 15 else w for i, w in enumerate(WORDS[:300])]
+    rows = [(1, " ".join(WORDS[:300])), (2, " ".join(edited)), (3, " ".join(WORDS[:299])), (4, "two words"), (5, "two words")]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    assert got == {1: (296, 1), 2: (296, 2), 3: (295, 1), 4: (1, 4), 5: (1, 4)}
+    assert {r.component_id for r in near_duplicate_groups(frame(spark, rows[:3]), 2).collect()} == {1}
