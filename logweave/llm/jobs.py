@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.llm import (
     archive,
     decontaminate,
+    hard_negatives,
     line_frequency,
     main_text,
     mixing,
     near_duplicates,
+    nearest,
+    phrases,
     quality,
     sentence_repeats,
     suffix_repeats,
@@ -66,3 +70,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, byte for byte."""
     return suffix_repeats.repeat_digest(table(spark, tables_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of another label that score 50 to 95 per cent of an anchor's positives, the first three for each.
+
+    Every 50th vector is an anchor. The label of every seventh is moved on by one first, so that
+    the search meets neighbours with a wrong label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 50 == 0)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are bound most closely."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors found for every 100th vector."""
+    vectors = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.nearest_neighbours(vectors, F.col("id") % 100 == 0)
