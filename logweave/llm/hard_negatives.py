@@ -9,7 +9,6 @@ of the leaves exactly.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,8 +22,8 @@ from logweave.llm.vector_blocks import BLOCK_ROWS, MAX_CELLS, Rows, deal, first_
 LEAF_ROWS = 128
 # Children of a node at most; each has its own covering radius, so this changes no result.
 FAN_OUT = 16
-# Leaves scored at a time.
-LEAVES = 8
+# Anchors searched together, and the leaves that each takes at a time.
+ANCHORS, LEAVES = 512, 4
 # Sums of squares below this keep every score within a long.
 LARGEST_SQUARE = float(1 << 62)
 LONG = np.iinfo(np.int64)
@@ -76,7 +75,10 @@ class CoverTree:
             self.radius.append(far.max())
             self.span.append((start, end))
             self.children.append([])
-            if len(own) <= LEAF_ROWS or far.max() == 0:
+            if len(own) <= LEAF_ROWS:
+                continue
+            if far.max() == 0:
+                waiting += [(start, start + LEAF_ROWS, node), (start + LEAF_ROWS, end, node)]
                 continue
             # The next level covers the rows with balls of half the radius.
             chosen, nearest, _ = spread_points(points[own], FAN_OUT, far.max() / 2)
@@ -87,6 +89,7 @@ class CoverTree:
         self.rows = Rows(rows.ids[order], rows.labels[order], rows.vectors[order])
         self.centres = points[self.centre]
         self.radius = np.array(self.radius)
+        self.leaves = np.array([i for i, children in enumerate(self.children) if not children])
         # Doubles hold whole numbers up to 2**53 exactly; larger scores are summed as integers.
         self.scored = self.rows.vectors if largest < 1 << 52 else self.rows.vectors.astype(np.int64)
         self.largest = largest
@@ -96,42 +99,63 @@ class CoverTree:
         square = (anchors * anchors).sum(1)[:, None] + self.largest
         products = anchors @ self.centres[:, :-1].T
         far = np.sqrt(np.maximum(square - 2 * products, 0))
-        low = (square - (far + self.radius) ** 2) / 2
-        return low - 1 - square * 1e-9, highest_scores(products, far, self.radius, square)
-
-    def best(self, anchor, own_id, label, same, ranges, k, low, high) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Scores and ids of the first k rows in each range (lowest, highest) of scores."""
-        floor = [r[0] for r in ranges]
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ranges)
-        anchor = anchor.astype(self.scored.dtype)
-        heap = [(-high[0], 0)]
-        while heap:
-            leaves = []
-            while heap and len(leaves) < LEAVES:
-                top, node = heapq.heappop(heap)
-                if not any(-top >= f and low[node] <= r[1] for f, r in zip(floor, ranges, strict=True)):
+        low = (square - (far + self.radius) ** 2) / 2 - 1 - square * 1e-9
+        high = highest_scores(products, far, self.radius, square)
+        # A node is bounded by the nodes above it too; parents come before their children.
+        for node, children in enumerate(self.children):
+            for child in children:
+                np.maximum(low[:, child], low[:, node], out=low[:, child])
+                np.minimum(high[:, child], high[:, node], out=high[:, child])
+        return low, high
+
+    def best(self, asked: Rows, same: bool, lowest: np.ndarray, highest: np.ndarray, k: int) -> list[np.ndarray]:
+        """The first k rows for each anchor (rows) and range of scores (columns): anchor, range, id and score.
+
+        Every anchor takes the leaves best first, some at a time, and the anchors that want the
+        same leaf are scored together.
+        """
+        low, high = self.bounds(asked.vectors)
+        order = self.leaves[np.argsort(-high[:, self.leaves], axis=1)]
+        floor, anchors = lowest.copy(), asked.vectors.astype(self.scored.dtype)
+        found = [np.zeros(0, np.int64)] * 4
+        for step in range(0, order.shape[1], LEAVES):
+            leaf = order[:, step : step + LEAVES]
+            who, leaf = np.repeat(np.arange(len(leaf)), leaf.shape[1]), leaf.ravel()
+            wants = ((high[who, leaf][:, None] >= floor[who]) & (low[who, leaf][:, None] <= highest[who])).any(1)
+            who, leaf = who[wants], leaf[wants]
+            by_leaf = np.argsort(leaf, kind="stable")
+            who, leaf = who[by_leaf], leaf[by_leaf]
+            cuts = np.flatnonzero(np.diff(leaf)) + 1
+            parts = [found]
+            for start, end in zip([0, *cuts], [*cuts, len(leaf)], strict=True):
+                if start == end:
                     continue
-                if self.children[node]:
-                    for child in self.children[node]:
-                        heapq.heappush(heap, (-high[child], child))
-                else:
-                    leaves.append(np.arange(*self.span[node]))
-            if not leaves:
-                break
-            at = np.concatenate(leaves)
-            at = at[((self.rows.labels[at] == label) == same) & (self.rows.ids[at] != own_id)]
-            scores, ids = (self.scored[at] @ anchor).astype(np.int64), self.rows.ids[at]
-            for i, (_, highest) in enumerate(ranges):
-                fits = (scores >= floor[i]) & (scores <= highest)
-                if fits.any():
-                    both = np.concatenate([found[i][0], scores[fits]]), np.concatenate([found[i][1], ids[fits]])
-                    first = np.lexsort((both[1], -both[0]))[:k]
-                    found[i] = both[0][first], both[1][first]
-                    if len(first) == k:
-                        floor[i] = int(found[i][0][-1])
+                rows, own = slice(*self.span[leaf[start]]), who[start:end]
+                scores = (anchors[own] @ self.scored[rows].T).astype(np.int64)
+                fits = (self.rows.labels[rows] == asked.labels[own, None]) == same
+                fits &= (self.rows.ids[rows] != asked.ids[own, None]) & (scores >= floor[own].min(1)[:, None])
+                a, r = np.nonzero(fits)
+                score = scores[a, r]
+                for i in range(floor.shape[1]):
+                    inside = (score >= floor[own[a], i]) & (score <= highest[own[a], i])
+                    parts.append([own[a[inside]], np.full(inside.sum(), i), self.rows.ids[rows][r[inside]], score[inside]])
+            if len(parts) > 1:
+                found, full = _first_of_each([np.concatenate(c) for c in zip(*parts, strict=True)], k)
+                floor[found[0][full], found[1][full]] = found[3][full]
         return found
 
 
+def _first_of_each(found: list[np.ndarray], k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The k highest scores of each anchor and range, and which of these rows are the k-th."""
+    anchor, wanted, ids, score = found
+    order = np.lexsort((ids, -score, wanted, anchor))
+    anchor, wanted = anchor[order], wanted[order]
+    opens = np.append(True, (anchor[1:] != anchor[:-1]) | (wanted[1:] != wanted[:-1]))[: len(order)]
+    place = np.arange(len(order)) - np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
+    kept = place < k
+    return [c[order[kept]] for c in found], place[kept] == k - 1
+
+
 def _negative_range(positive: int, low: int, high: int) -> tuple[int, int]:
     return -(-positive * low // 100), positive * high // 100
 
@@ -172,15 +196,21 @@ def _search(cells, anchors: DataFrame, seeds: Rows, centres: np.ndarray, largest
 
     def answer(tree: CoverTree, batch: pa.RecordBatch) -> pa.RecordBatch:
         asked = Rows.of(batch)
-        low, high = tree.bounds(asked.vectors)
+        ranges, floors = wanted(batch), batch.column("floors").to_pylist()
+        # Anchors may have different numbers of ranges; those that are missing hold no score.
+        shape = (len(ranges), max(map(len, ranges)))
+        lowest, highest = np.full(shape, LONG.max), np.full(shape, LONG.min)
+        for i, own in enumerate(ranges):
+            lowest[i, : len(own)], highest[i, : len(own)] = floors[i], [r[1] for r in own]
         out = []
-        for i, (ranges, floors) in enumerate(zip(wanted(batch), batch.column("floors").to_pylist(), strict=True)):
-            ranges = [(floor, r[1]) for floor, r in zip(floors, ranges, strict=True)]
-            found = tree.best(asked.vectors[i], asked.ids[i], asked.labels[i], same, ranges, k, low[i], high[i])
-            out += [(asked.ids[i], w, i_, s) for w, (scores, ids) in enumerate(found) for s, i_ in zip(scores, ids, strict=True)]
-        columns = zip(*out, strict=True) if out else [()] * 4
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["anchor", "wanted", "id", "score"])
+        for start in range(0, len(ranges), ANCHORS):
+            some = slice(start, start + ANCHORS)
+            part = Rows(asked.ids[some], asked.labels[some], asked.vectors[some])
+            anchor, *rest = tree.best(part, same, lowest[some], highest[some], k)
+            out.append([part.ids[anchor], *rest])
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
+                                          names=["anchor", "wanted", "id", "score"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in anchors.schema)
     routed = anchors.mapInArrow(route, f"{kinds}, floors array<long>, cells array<int>")
