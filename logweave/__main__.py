@@ -17,9 +17,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logweave.plans import exports, log_reports, offsets, orders, records, stream_joins
+from logweave.plans import archive, exports, log_reports, offsets, orders, records, stream_joins, watch
 
-JOB_MODULES = (stream_joins, exports, orders, offsets, log_reports, records)
+JOB_MODULES = (stream_joins, exports, orders, offsets, log_reports, records, archive, watch)
 
 
 def find_job(name: str):

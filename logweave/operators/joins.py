@@ -9,6 +9,7 @@ Null keys behave differently in the two families, on purpose:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +34,18 @@ PERSON_SALARY_COLUMNS = (
 
 
 def _salt(df: DataFrame, name_col: str, hot_names: Sequence[str], buckets: int, spread: bool) -> DataFrame:
-    """Add a `_salt` column. On the spread side a hot name's rows are dealt over
-    `buckets` salts by a hash of their position; on the other side each hot
-    row is copied once per salt. Cold names get salt 0 on both sides."""
+    """Add a `_salt` column that spreads hot names over a grid of about `buckets` cells.
+
+    One side's rows are dealt over the grid's rows and copied to each of its columns, the other
+    side's are dealt over the columns and copied to each row. Every pair meets in exactly one cell,
+    and neither side is whole in any task, whichever of them is hot. Cold names get salt 0.
+    """
+    edge = math.isqrt(buckets - 1) + 1
     hot = F.col(name_col).isin(list(hot_names))
-    if spread:
-        salt = F.when(hot, F.pmod(F.xxhash64("partition", "offset"), F.lit(buckets))).otherwise(F.lit(0))
-        return df.withColumn("_salt", salt.cast("int"))
-    salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return df.withColumn("_salt", F.explode(salts))
+    own = F.pmod(F.xxhash64("partition", "offset"), F.lit(edge)).cast("int")
+    first, step = (own * edge, 1) if spread else (own, edge)
+    cells = F.transform(F.sequence(F.lit(0), F.lit(edge - 1)), lambda i: first + i * step)
+    return df.withColumn("_salt", F.explode(F.when(hot, cells).otherwise(F.array(F.lit(0)))))
 
 
 def _drop_copies_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,11 +76,10 @@ def join_salaries_to_persons(
     sides in state with no time bound, so a record matches however late its
     partner arrives). Null names never match; empty names do.
 
-    A name that carries a large share of the person records would put all of
-    its join work in one task. Names listed in `hot_names` are spread over
-    `salt_buckets` tasks: the person rows of such a name are dealt over the
-    salts and the salary rows copied to each, which yields exactly the same
-    pairs. The hot list can come from `find_hot_names`.
+    A name that carries a large share of either side would put all of its
+    join work in one task. Names listed in `hot_names` are spread over about
+    `salt_buckets` tasks (see `_salt`), which yields exactly the same pairs.
+    The hot list can come from `find_hot_names`.
 
     With `drop_copies`, the sides may still hold repeated archive copies
     of a record (see `records.person_records(unique=False)`); they are

@@ -13,11 +13,15 @@ from logweave.streaming.runner import SinkPaths
 from logweave.workspace import new_run_dir
 
 
-def person_salary_avro_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the flagship join into Avro files under person_out version 1, checkpointed."""
+def person_salary_avro_archive(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the flagship join into Avro files under person_out version 1, checkpointed.
+
+    With the `run_dir` of an earlier run the job goes on from its checkpoint and appends the pairs
+    of the files that have been added since; otherwise it starts anew.
+    """
     schema_json = conform.registered_schema(record_schemas(spark, tables_dir), "person_out", 1)
-    joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir))
-    paths = SinkPaths.under(new_run_dir(spark, "person_salary_avro_archive"))
+    paths = SinkPaths.under(run_dir or new_run_dir(spark, "person_salary_avro_archive"))
+    joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir), paths)
     return write_conformed(spark, joined, schema_json, paths, fmt="avro")
 
 

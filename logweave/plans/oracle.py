@@ -12,6 +12,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def statements() -> dict[str, str]:
-    """Every SQL statement in `plans/sql/`, by job name."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+def statements(folder: str = "") -> dict[str, str]:
+    """Every SQL statement in `plans/sql/`, by job name.
+
+    Those in the folder `by_position` leave out payloads as text, which SQL cannot state for bytes
+    that are not valid UTF-8, and give the other columns.
+    """
+    return {p.stem: p.read_text() for p in sorted((SQL_DIR / folder).glob("*.sql"))}

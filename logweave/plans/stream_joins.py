@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import joins, records
 from logweave.plans.tables import log_batch, log_stream
 from logweave.sources.log import stream_archived_log
-from logweave.sinks.console import start_console
+from logweave.sinks.console import print_rows
+from logweave.streaming.batches import start_per_batch, write_batch
 from logweave.streaming.runner import SinkPaths, drain_to_files, run_to_end
-from logweave.workspace import new_run_dir
+from logweave.workspace import kept_settings, new_run_dir
 
 
 # Tasks (and state partitions) each hot name of the flagship join is spread over.
@@ -25,20 +28,36 @@ def person_salary_join_of(log: DataFrame, **salting) -> DataFrame:
     )
 
 
-def person_names(log: DataFrame) -> DataFrame:
-    """The person topic's payloads as names, one row per stored row (copies included)."""
-    return log.where(F.col("topic") == F.lit(records.PERSON_TOPIC)).select(F.col("value").cast("string").alias("name"))
+def join_names(log: DataFrame) -> DataFrame:
+    """The payloads of both name topics as names, one row per stored row (copies included)."""
+    return log.where(F.col("topic").isin(records.PERSON_TOPIC, records.SALARY_TOPIC)).select(F.col("value").cast("string").alias("name"))
+
+
+def kept_salting(spark: SparkSession, paths: SinkPaths, find_hot_names: Callable[[], list[str]]) -> dict:
+    """The hot names and buckets of a checkpointed join.
+
+    Rows in the join's state keep the salt they came with, so a restart must salt the same names
+    even when others have become hot since. They are stored beside the checkpoint at the first start.
+    """
+    return kept_settings(spark, f"{paths.checkpoint}_salting",
+                         lambda: {"hot_names": find_hot_names(), "salt_buckets": HOT_NAME_BUCKETS})
 
 
-def salted_person_salary_join(spark: SparkSession, tables_dir: str, log: DataFrame) -> DataFrame:
+def salted_person_salary_join(spark: SparkSession, tables_dir: str, log: DataFrame, paths: SinkPaths | None = None) -> DataFrame:
     """The person-salary join of `log` (batch or stream) with the archive's hot names salted.
 
-    Names holding at least 1% of the person records are found by a batch
+    Names holding at least 1% of the records of both topics are found by a batch
     pre-pass over the archived log and spread over HOT_NAME_BUCKETS tasks of
-    the join, and of its state when `log` is a stream.
+    the join, and of its state when `log` is a stream. A job that restarts gives the `paths` of its
+    output, where the names are kept.
     """
-    hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
-    return person_salary_join_of(log, hot_names=hot, salt_buckets=HOT_NAME_BUCKETS)
+
+    def find() -> list[str]:
+        return joins.find_hot_names(join_names(log_batch(spark, tables_dir)), "name")
+
+    if paths is not None:
+        return person_salary_join_of(log, **kept_salting(spark, paths, find))
+    return person_salary_join_of(log, hot_names=find(), salt_buckets=HOT_NAME_BUCKETS)
 
 
 def person_salary_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,17 +86,18 @@ def run_person_salary_stream(
     """One run of the flagship join over a log folder into `paths`; returns the output so far.
 
     Run it again with the same paths after files were added: the checkpoint
-    makes it read only the new files and append only the new pairs.
+    makes it read only the new files and append only the new pairs. The hot names of the first run
+    stay in force.
     """
     log = stream_archived_log(spark, log_folder, file_glob=file_glob)
-    joined = person_salary_join_of(log, hot_names=list(hot_names), salt_buckets=HOT_NAME_BUCKETS)
+    joined = person_salary_join_of(log, **kept_salting(spark, paths, lambda: list(hot_names)))
     return drain_to_files(spark, joined, paths)
 
 
 def sql_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship join written as SQL over the streaming views `salary` and `persons`."""
     log = log_stream(spark, tables_dir)
-    hot = joins.find_hot_names(person_names(log_batch(spark, tables_dir)), "name")
+    hot = joins.find_hot_names(join_names(log_batch(spark, tables_dir)), "name")
     joined = joins.sql_join_salaries_to_persons(
         spark, records.salary_records(log), records.person_records(log), hot, HOT_NAME_BUCKETS
     )
@@ -107,7 +127,7 @@ def time_bounded_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     salaries = records.timed_salary_records(log)
     persons = records.timed_person_records(log)
     archive = log_batch(spark, tables_dir)
-    hot = joins.find_hot_names(person_names(archive), "name")
+    hot = joins.find_hot_names(join_names(archive), "name")
     # The files of an archive can come in any order, so a record can lag by the whole time span.
     span = archive.agg((F.max("timestamp").cast("long") - F.min("timestamp").cast("long")).alias("seconds")).first()
     joined = joins.time_bounded_join(salaries, persons, bound="1 hour", max_lateness=f"{(span.seconds or 0) + 1} seconds",
@@ -127,17 +147,25 @@ def top_salary_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.top_salary_per_name(records.salary_records(log), records.person_records(log))
 
 
-def console_batch_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the flagship join to the console, printing each micro-batch's new rows.
+def console_batch_echo(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
+    """Stream the flagship join to the console: each micro-batch's number of new rows and the
+    first `num_rows` of them.
 
-    Returns one row per micro-batch with its batch id and row counts, taken
-    from the query's progress reports.
+    Returns one row per micro-batch with its batch id and number of new rows.
     """
-    run_dir = new_run_dir(spark, "console_batch_echo")
     joined = salted_person_salary_join(spark, tables_dir, log_stream(spark, tables_dir))
-    query = run_to_end(start_console(joined, f"{run_dir}/checkpoint"))
-    rows = [
-        (int(p["batchId"]), int(p["numInputRows"]), int((p.get("sink") or {}).get("numOutputRows", -1)))
-        for p in query.recentProgress
-    ]
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, output_rows long")
+    return echo_batches(joined, new_run_dir(spark, "console_batch_echo"), num_rows)
+
+
+def echo_batches(stream: DataFrame, run_dir: str, num_rows: int = 20) -> DataFrame:
+    """Print and store every micro-batch of a stream; returns the row count of each."""
+    spark = stream.sparkSession
+    counts = f"{run_dir}/counts"
+
+    def echo(batch: DataFrame, batch_id: int) -> None:
+        n = batch.count()
+        print_rows(batch.limit(num_rows), f"-- batch {batch_id}: {n} new rows")
+        write_batch(spark.createDataFrame([(n,)], "output_rows long"), batch_id, counts)
+
+    run_to_end(start_per_batch(stream, SinkPaths.under(run_dir, "rows"), lambda batch, _id: batch, after=echo))
+    return spark.read.schema("output_rows long, batch_id long").parquet(counts).select("batch_id", "output_rows")

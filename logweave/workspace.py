@@ -9,8 +9,11 @@ is never reused by accident.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,3 +39,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """True when the file or folder exists and holds data; any error but a missing path is raised."""
+    try:
+        return bool(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles())
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def kept_settings(spark: SparkSession, folder: str, make: Callable[[], dict]) -> dict:
+    """Settings that a checkpointed query must not change when it restarts.
+
+    The first start stores what `make` returns in `folder`; every later one gets the stored values.
+    """
+    if not holds_files(spark, folder):
+        spark.createDataFrame([(json.dumps(make()),)], "value string").coalesce(1).write.mode("append").text(folder)
+    return json.loads(spark.read.text(folder).first()[0])

@@ -126,7 +126,7 @@ def test_time_bounded_stream_keeps_late_pairs(spark, run_dir):
         return s, p
 
     stream = stream_archived_log(spark, f"{run_dir}/in/*", max_files_per_trigger=1)
-    streamed = drain_to_files(spark, joins.time_bounded_join(*sides(stream)), SinkPaths.under(run_dir))
+    streamed = drain_to_files(spark, joins.time_bounded_join(*sides(stream), max_lateness="1 day"), SinkPaths.under(run_dir))
     batch = joins.time_bounded_join(*sides(spark.read.parquet(f"{run_dir}/in/*")))
     assert as_multiset(streamed) == as_multiset(batch) and batch.count() > 0
 
