@@ -22,10 +22,12 @@ from logweave.llm.staging import staged
 from logweave.llm.vector_blocks import first_rows
 
 # Words that a task counts at a time. Three of their numbers fit one 64-bit integer.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 18
 # Bytes of text per group of phrases, which one task adds up in memory.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 MAX_TASKS = 20_000
+# Bins in which a group's counts are added up first; phrases in a low bin are rare for certain.
+BINS = 1 << 21
 # Shares that a language's phrases are ranked in.
 DEALS = 256
 PIECE_ENDS, GAPS = r"[.,;:!?\n\x0B\x0C\r]", r"[ \t]+"
@@ -98,7 +100,7 @@ def _edges(langs: pa.Array, words: pa.Array, piece: np.ndarray, start: int, end:
     words_of = np.bincount(lang[:n])
     own = np.flatnonzero(words_of)
     out.append([own, 0 * own, 0 * own, 0 * own, words_of[own]])
-    return distinct, names, [np.concatenate(c) for c in zip(*out, strict=True)]
+    return distinct, names, [np.concatenate(c).astype(np.int32) for c in zip(*out, strict=True)]
 
 
 def _joined(*parts: pa.Array | str) -> pa.Array:
@@ -122,7 +124,7 @@ def _packed(distinct: pa.Array, names: pa.Array, grams: list[np.ndarray], groups
     codec = pa.Codec("zstd", 1)
     rows = []
     for start, end in zip([0, *cuts], [*cuts, len(order)], strict=True):
-        own = pa.record_batch({"gram": text.slice(start, end - start), "n": pa.array(count[order[start:end]])})
+        own = pa.record_batch({"gram": text.slice(start, end - start), "n": pa.array(count[order[start:end]].astype(np.int64))})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as writer:
             writer.write_batch(own)
@@ -131,6 +133,22 @@ def _packed(distinct: pa.Array, names: pa.Array, grams: list[np.ndarray], groups
                                       names=["group", "packed"])
 
 
+def _bins(grams: pa.Array) -> np.ndarray:
+    """A bin for each phrase, alike for equal ones, from its length and up to 24 of its bytes."""
+    _, offsets, data = grams.buffers()
+    ends = np.frombuffer(offsets, np.int64)[grams.offset : grams.offset + len(grams) + 1] + 24
+    padded = np.concatenate([np.zeros(24, np.uint8), np.frombuffer(data, np.uint8)[: ends[-1] - 24]])
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    length = np.diff(ends)
+    total = length.astype(np.uint64)
+    for back in (8, 16, 24):
+        # Bytes before the phrase itself are shifted out.
+        spare = np.clip(back - length, 0, 8).astype(np.uint64) * np.uint64(8)
+        part = np.where(spare < 64, eights[ends[1:] - back] >> np.minimum(spare, np.uint64(63)), np.uint64(0))
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + part)
+    return (total % np.uint64(BINS)).astype(np.int64)
+
+
 def count_phrases(documents: DataFrame, min_count: int) -> DataFrame:
     """Every phrase of one to three words that occurs `min_count` times or more in a language.
 
@@ -168,7 +186,10 @@ def count_phrases(documents: DataFrame, min_count: int) -> DataFrame:
 
         def finish():
             tables = [pa.ipc.open_stream(p).read_all() for p in held]
-            total = pa.concat_tables(tables).combine_chunks().group_by("gram").aggregate([("n", "sum")])
+            bins = [_bins(t["gram"].combine_chunks() if t["gram"].num_chunks != 1 else t["gram"].chunk(0)) for t in tables]
+            reached = np.bincount(np.concatenate(bins), np.concatenate([t["n"].to_numpy() for t in tables]), BINS) >= min_count
+            open_ = [t.filter(pc.or_(pa.array(reached[b]), pc.ends_with(t["gram"], "\n"))) for t, b in zip(tables, bins, strict=True)]
+            total = pa.concat_tables(open_).group_by("gram").aggregate([("n", "sum")])
             total = total.filter(pc.or_(pc.greater_equal(total["n_sum"], min_count), pc.ends_with(total["gram"], "\n")))
             return pa.RecordBatch.from_arrays([total["gram"].combine_chunks().cast(pa.string()), total["n_sum"].combine_chunks()], names=["gram", "n"])
 
