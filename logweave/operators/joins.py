@@ -211,37 +211,61 @@ JOIN persons p ON e.value = p.namePerson
 
 
 def join_raw_payloads_to_persons(
-    spark: SparkSession, payloads: DataFrame, persons: DataFrame, drop_copies: bool = False
+    spark: SparkSession,
+    payloads: DataFrame,
+    persons: DataFrame,
+    drop_copies: bool = False,
+    hot_names: Sequence[str] = (),
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """Raw payload text joined to person records on value = namePerson, from SQL over named views.
 
     With `drop_copies` (batch sides that may hold archive copies), each side
     is partitioned by its join key and de-duplicated there, and the join
-    reuses that partitioning.
+    reuses that partitioning. Hot names are salted as in `join_salaries_to_persons`.
     """
-    if drop_copies:
-        payloads = _drop_copies_by_key(payloads, ["value"])
-        persons = _drop_copies_by_key(persons, ["namePerson"])
+    payloads, persons = _raw_sides(payloads, persons, drop_copies, hot_names, salt_buckets)
     payloads.createOrReplaceTempView("exampledata")
     persons.createOrReplaceTempView("persons")
-    return spark.sql(RAW_PAYLOAD_JOIN_SQL)
+    return spark.sql(f"{RAW_PAYLOAD_JOIN_SQL.rstrip()} AND e._salt = p._salt")
+
+
+def _raw_sides(payloads, persons, drop_copies, hot_names, salt_buckets) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt (0 for names that are not hot), without copies if asked."""
+    payloads = _salt(payloads, "value", hot_names, salt_buckets, spread=False)
+    persons = _salt(persons, "namePerson", hot_names, salt_buckets, spread=True)
+    if drop_copies:
+        return _drop_copies_by_key(payloads, ["value", "_salt"]), _drop_copies_by_key(persons, ["namePerson", "_salt"])
+    return payloads, persons
 
 
 def join_then_filter(
-    persons: DataFrame, payloads: DataFrame, condition: str = "namePerson == value", drop_copies: bool = False
+    persons: DataFrame,
+    payloads: DataFrame,
+    condition: str = "namePerson == value",
+    drop_copies: bool = False,
+    hot_names: Sequence[str] = (),
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """Join with no condition, then keep the pairs passing a SQL-text filter.
 
     The optimizer moves an equality filter into the join, so the plan is an
     equi-join and the full pairing is never built. `explain()` shows it.
     With `drop_copies`, archive copies are removed inside the join's shuffle.
+    `hot_names` are salted as in `join_salaries_to_persons`, which needs a condition that
+    makes the name equal to the payload.
     """
-    if drop_copies:
+    salted = bool(hot_names) and salt_buckets > 1
+    if salted:
+        payloads, persons = _raw_sides(payloads, persons, drop_copies, hot_names, salt_buckets)
+    elif drop_copies:
         persons = _drop_copies_by_key(persons, ["namePerson"])
         payloads = _drop_copies_by_key(payloads, ["value"])
-    p = persons.withColumnRenamed("partition", "person_partition").withColumnRenamed("offset", "person_offset")
-    r = payloads.withColumnRenamed("partition", "value_partition").withColumnRenamed("offset", "value_offset")
+    p = persons.withColumnsRenamed({"partition": "person_partition", "offset": "person_offset", "_salt": "_person_salt"})
+    r = payloads.withColumnsRenamed({"partition": "value_partition", "offset": "value_offset", "_salt": "_value_salt"})
     joined = p.join(r).where(condition)
+    if salted:
+        joined = joined.where("_person_salt == _value_salt")
     return joined.select(*RAW_JOIN_COLUMNS)
 
 

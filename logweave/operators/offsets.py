@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from logweave.operators.common import first_by_order, join_small
 from logweave.operators.ordered import running_sums
 from logweave.sources.log import distinct_positions
+from logweave.workspace import stored
 
 TP = ("topic", "partition")
 
 # Offsets per block. A block's rows are ordered in one task, so this bounds
 # the per-task work of the block-level windows.
 BLOCK_SIZE = 4096
+# Beyond every offset that a log can hold.
+LAST_OFFSET = 1 << 62
 
 
 def block_of(offset: Column, size: int = BLOCK_SIZE) -> Column:
@@ -91,81 +94,45 @@ def offset_gaps(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def archive_completeness(log: DataFrame, snapshots: DataFrame) -> DataFrame:
+def archive_completeness(log: DataFrame, snapshots: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per broker snapshot: offsets held, how many are archived, and archived records past its end.
 
-    Snapshots have a handful of rows per topic partition, so they are
-    joined to the distinct stored offsets where those lie (broadcast if the
-    planner finds them small) and the counts are aggregated per snapshot.
+    Both counts come from the ends of the snapshot's range (`range_coverage`), so stored offsets
+    are never paired with snapshots.
     """
-    snaps = snapshots.select(*TP, "snapshot_at", "log_start_offset", "end_offset")
-    pos = distinct_positions(log)
-    matched = join_small(pos, snaps, list(TP))
-    counts = matched.groupBy(*TP, "snapshot_at").agg(
-        F.sum(
-            F.when((F.col("offset") >= F.col("log_start_offset")) & (F.col("offset") < F.col("end_offset")), 1).otherwise(0)
-        ).alias("archived"),
-        F.sum(F.when(F.col("offset") >= F.col("end_offset"), 1).otherwise(0)).alias("past_end"),
+    # Numbered and stored, so that both counts find their snapshot again.
+    snaps = stored(snapshots.select(F.monotonically_increasing_id().alias("_id"), *TP, "snapshot_at", "log_start_offset", "end_offset"),
+                   "snapshots")
+    held = snaps.select((2 * F.col("_id")).alias("request_id"), *TP, F.col("log_start_offset").alias("from_offset"),
+                        F.col("end_offset").alias("until_offset"))
+    past = snaps.select((2 * F.col("_id") + 1).alias("request_id"), *TP, F.col("end_offset").alias("from_offset"),
+                        F.lit(LAST_OFFSET).alias("until_offset"))
+    found = range_coverage(log, held.unionByName(past), block_size)
+    past_end = F.col("request_id") % 2 == 1
+    counts = found.groupBy(F.floor(F.col("request_id") / 2).alias("_id")).agg(
+        F.sum(F.when(~past_end, F.col("found")).otherwise(0)).alias("archived"),
+        F.sum(F.when(past_end, F.col("found")).otherwise(0)).alias("past_end"),
     )
-    out = snaps.join(counts, [*TP, "snapshot_at"], "left")
-    held = F.col("end_offset") - F.col("log_start_offset")
-    archived = F.coalesce(F.col("archived"), F.lit(0)).cast("long")
-    return out.select(
-        *TP,
-        "snapshot_at",
-        held.alias("held"),
-        archived.alias("archived"),
-        (held - archived).alias("not_archived"),
-        F.coalesce(F.col("past_end"), F.lit(0)).cast("long").alias("past_end"),
+    width = F.col("end_offset") - F.col("log_start_offset")
+    return snaps.join(counts, "_id").select(
+        *TP, "snapshot_at", width.alias("held"), "archived", (width - F.col("archived")).alias("not_archived"), "past_end"
     )
 
 
-# Largest number of ranges of one topic partition that is merged by a window
-# in a single task; above it the distributed sweep line is used.
-MERGE_WINDOW_MAX_ROWS = 5_000_000
-
-
-def merge_ranges(requests: DataFrame, window_max_rows: int = MERGE_WINDOW_MAX_ROWS) -> DataFrame:
+def merge_ranges(requests: DataFrame) -> DataFrame:
     """Merge half-open ranges per (topic, partition) into maximal disjoint ranges.
 
     Empty and inverted ranges are ignored. Ranges that overlap or touch
     merge. `requests` counts the input ranges in each merged range.
 
-    The largest topic partition's range count is checked first. Up to
-    `window_max_rows` ranges, a window orders each topic partition's ranges
-    in one task (cheap, bounded by the check). Beyond it, a distributed
-    sweep line splits every topic partition over many tasks.
-    """
-    live = requests.where(F.col("from_offset") < F.col("until_offset")).select(*TP, "from_offset", "until_offset")
-    largest = live.groupBy(*TP).count().agg(F.max("count")).first()[0]
-    if largest is not None and largest > window_max_rows:
-        return _merge_by_sweep(live)
-    return _merge_by_window(live)
-
-
-def _merge_by_window(live: DataFrame) -> DataFrame:
-    """Gaps and islands: sorted by start, a range opens a new merged range when it
-    starts after every earlier range of its topic partition has ended."""
-    order = Window.partitionBy(*TP).orderBy("from_offset", "until_offset")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = live.withColumn("_reach", F.max("until_offset").over(earlier)).withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("from_offset") > F.col("_reach")), 1).otherwise(0)
-    )
-    islands = flagged.withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return islands.groupBy(*TP, "_island").agg(
-        F.min("from_offset").alias("from_offset"),
-        F.max("until_offset").alias("until_offset"),
-        F.count(F.lit(1)).alias("requests"),
-    ).drop("_island")
-
-
-def _merge_by_sweep(live: DataFrame) -> DataFrame:
-    """A sweep line: each range adds +1 at its start and -1 at its end, starts
+    This is a sweep line: each range adds +1 at its start and -1 at its end, starts
     sorting before ends at the same offset so touching ranges merge. A merged
     range begins where the running total leaves 0 and ends where it returns
     to 0. Both running totals (coverage, then the count of merged-range
     starts, which numbers them) are computed with `running_sums`, so no
-    topic partition's ranges are ordered in a single task."""
+    topic partition's ranges are ordered in a single task.
+    """
+    live = requests.where(F.col("from_offset") < F.col("until_offset")).select(*TP, "from_offset", "until_offset")
     events = live.select(*TP, F.col("from_offset").alias("_at"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")).unionByName(
         live.select(*TP, F.col("until_offset").alias("_at"), F.lit(1).alias("_kind"), F.lit(-1).alias("_delta"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import conform, records
 from logweave.plans.orders import enriched_people
-from logweave.plans.stream_joins import person_salary_join_of, salted_person_salary_join
+from logweave.plans.stream_joins import salted_person_salary_join
 from logweave.plans.tables import log_batch, log_stream, record_schemas
 from logweave.sinks.files import write_conformed
 from logweave.streaming.runner import SinkPaths
@@ -37,7 +37,7 @@ def person_salary_parquet_table(spark: SparkSession, tables_dir: str) -> DataFra
 def schema_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join result conformed to person_out version 2 (age optional)."""
     schema_json = conform.registered_schema(record_schemas(spark, tables_dir), "person_out", 2)
-    return conform.conform_to_schema(person_salary_join_of(log_batch(spark, tables_dir)), schema_json)
+    return conform.conform_to_schema(salted_person_salary_join(spark, tables_dir, log_batch(spark, tables_dir)), schema_json)
 
 
 def order_vehicle_avro_export(spark: SparkSession, tables_dir: str) -> DataFrame:

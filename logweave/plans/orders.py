@@ -49,8 +49,9 @@ def order_vehicle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     write the lines as text files; returns the rows with their report line."""
     out_dir = new_run_dir(spark, "order_vehicle_report")
     report = with_report(enriched_people(spark, tables_dir))
-    write_text_lines(report, "report", f"{out_dir}/report")
-    return spark.read.parquet(_store(report, f"{out_dir}/rows"))
+    rows = spark.read.parquet(_store(report, f"{out_dir}/rows"))
+    write_text_lines(rows, "report", f"{out_dir}/report")
+    return rows
 
 
 def _store(df: DataFrame, path: str) -> str:
@@ -103,7 +104,7 @@ def composite_key_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch person records under the declared person schema (name, age, version, orderId)."""
-    people = order_people(spark, tables_dir).select("name", "age", "version", F.col("order_id").alias("orderId"))
+    people = order_people(spark, tables_dir, every_file=True).select("name", "age", "version", F.col("order_id").alias("orderId"))
     check_schema(people.schema, PERSON_SCHEMA, "person records")
     return people
 

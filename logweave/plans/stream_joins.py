@@ -108,7 +108,8 @@ def raw_payload_person_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw payroll payload strings joined to typed person records on value = namePerson."""
     log = log_batch(spark, tables_dir)
     return joins.join_raw_payloads_to_persons(
-        spark, records.raw_payloads(log, unique=False), records.person_records(log, unique=False), drop_copies=True
+        spark, records.raw_payloads(log, unique=False), records.person_records(log, unique=False), drop_copies=True,
+        hot_names=joins.find_hot_names(join_names(log), "name"), salt_buckets=HOT_NAME_BUCKETS,
     )
 
 
@@ -116,7 +117,8 @@ def join_where_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons joined to raw payroll payloads with no condition, then filtered by 'namePerson == value'."""
     log = log_batch(spark, tables_dir)
     return joins.join_then_filter(
-        records.person_records(log, unique=False), records.raw_payloads(log, unique=False), drop_copies=True
+        records.person_records(log, unique=False), records.raw_payloads(log, unique=False), drop_copies=True,
+        hot_names=joins.find_hot_names(join_names(log), "name"), salt_buckets=HOT_NAME_BUCKETS,
     )
 
 

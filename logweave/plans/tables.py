@@ -11,7 +11,7 @@ from logweave.schemas import (
     PARTITION_OFFSETS_SCHEMA,
     RECORD_SCHEMAS_SCHEMA,
     REPLAY_REQUEST_SCHEMA,
-    check_schema,
+    read_checked,
 )
 from logweave.sources.log import read_log, stream_archived_log
 
@@ -28,14 +28,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, declared=None) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, declared=None, every_file: bool = False) -> DataFrame:
     """Read a stored table; with `declared`, reject it unless names and types match."""
     path = table_path(tables_dir, name)
     if declared is None:
         return spark.read.parquet(path)
-    stored = spark.read.parquet(path)
-    check_schema(stored.schema, declared, f"table {name}")
-    return stored.select(*declared.fieldNames())
+    return read_checked(spark, path, declared, f"table {name}", every_file)
 
 
 def log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +53,9 @@ def log_stream(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return stream_archived_log(spark, path, **kw)
 
 
-def order_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_people(spark: SparkSession, tables_dir: str, every_file: bool = False) -> DataFrame:
     """Batch person records under their declared stored schema."""
-    return read_table(spark, tables_dir, "order_people", ORDER_PEOPLE_SCHEMA)
+    return read_table(spark, tables_dir, "order_people", ORDER_PEOPLE_SCHEMA, every_file)
 
 
 def order_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:

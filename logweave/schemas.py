@@ -1,5 +1,7 @@
 """Declared schemas of the log, the record types and the offset-range table."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # A message log in the layout of the Kafka source: one row per record.
@@ -99,6 +101,23 @@ class SchemaMismatchError(ValueError):
     """Stored data does not have the declared columns and types."""
 
 
+def read_checked(spark: SparkSession, path: str, declared: T.StructType, what: str, every_file: bool = False) -> DataFrame:
+    """Read stored Parquet data, rejecting it unless its columns and types are the declared ones.
+
+    One file's schema is looked at, or with `every_file` that of all: then a single file with another type or
+    a further column rejects the whole folder. A column that a file lacks is null there.
+    """
+    try:
+        data = spark.read.option("mergeSchema", str(every_file).lower()).parquet(path)
+    except Py4JJavaError as e:
+        # Spark has no Python exception for this error.
+        if "[CANNOT_MERGE_SCHEMAS]" in str(e):
+            raise SchemaMismatchError(f"{what}: its files have different types") from e
+        raise
+    check_schema(data.schema, declared, what)
+    return data.select(*declared.fieldNames())
+
+
 def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> None:
     """Raise SchemaMismatchError unless `actual` has exactly the declared names and types.
 

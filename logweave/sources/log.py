@@ -14,19 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.schemas import LOG_SCHEMA, POSITION, UNIQUE_POSITIONS, check_schema
+from logweave.schemas import LOG_SCHEMA, POSITION, UNIQUE_POSITIONS, read_checked
 from logweave.workspace import stored
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """Batch-read an archived log, rejecting files whose columns or types differ from the log schema.
 
     `path` may be a file, a folder of files, or a folder partitioned by topic
     (topic=<name>/...), in which case a topic filter reads only that topic's folder.
+    With `every_file` the schema of each file is checked, not that of one.
     """
-    stored = spark.read.parquet(path)
-    check_schema(stored.schema, LOG_SCHEMA, f"log at {path}")
-    return stored.select(*LOG_SCHEMA.fieldNames())
+    return read_checked(spark, path, LOG_SCHEMA, f"log at {path}", every_file)
 
 
 def stream_archived_log(

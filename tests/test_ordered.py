@@ -46,9 +46,9 @@ def test_merge_ranges_matches_brute_force(spark):
     df = spark.createDataFrame([(i, t, p, a, b, "x", T0) for i, (t, p, a, b) in enumerate(reqs)], REPLAY_REQUEST_SCHEMA)
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        swept = sorted((r.partition, r.from_offset, r.until_offset, r.requests) for r in merge_ranges(df.repartition(5), window_max_rows=10).collect())
-        windowed = sorted((r.partition, r.from_offset, r.until_offset, r.requests) for r in merge_ranges(df).collect())
+        dealt = sorted((r.partition, r.from_offset, r.until_offset, r.requests) for r in merge_ranges(df.repartition(5)).collect())
+        whole = sorted((r.partition, r.from_offset, r.until_offset, r.requests) for r in merge_ranges(df).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = sorted((p, a, b, n) for p in {r[1] for r in reqs} for a, b, n in brute_merge([(r[2], r[3]) for r in reqs if r[1] == p]))
-    assert swept == want and windowed == want
+    assert dealt == want and whole == want

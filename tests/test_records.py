@@ -135,6 +135,17 @@ def test_read_log_rejects_other_layouts(spark, run_dir):
         read_log(spark, f"{run_dir}/bad")
 
 
+@pytest.mark.parametrize("wrong", ["cast(partition as long) as partition", "1 as extra"])
+def test_one_wrong_file_rejects_a_log(spark, run_dir, wrong):
+    good = log_rows(spark, [("t", 0, 1, b"v")])
+    columns = [c for c in good.columns if not wrong.endswith(f" {c}")]
+    for i in range(3):
+        good.coalesce(1).write.mode("append").parquet(f"{run_dir}/mixed")
+    good.selectExpr(*columns, wrong).coalesce(1).write.mode("append").parquet(f"{run_dir}/mixed")
+    with pytest.raises(SchemaMismatchError):
+        read_log(spark, f"{run_dir}/mixed", every_file=True)
+
+
 def test_read_log_accepts_a_topic_partitioned_archive(spark, run_dir):
     from logweave.plans.log_reports import load_archive
 
