@@ -15,7 +15,7 @@ from logweave.llm.jobs import table
 from logweave.llm.line_frequency import judge_documents
 from logweave.llm.mixing import document_rates
 from logweave.llm.near_duplicates import near_duplicate_groups
-from logweave.llm.staging import staged
+from logweave.llm.staging import quoted, staged
 from logweave.llm.suffix_repeats import remove_repeats
 
 
@@ -44,7 +44,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     text = F.when(F.col("n_removed") > 0, whole).otherwise(kept)
     cut = remove_repeats(docs).where((F.col("n_removed") == 0) | (F.trim(whole) != ""))
     columns = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(whole)).otherwise(F.col("row.n_chars"))}
-    return cut.select(*[columns.get(c, F.col(f"row.{c}")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    return cut.select(*[columns.get(c, F.col(f"row.{quoted(c)}")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the final mix, with their rate and the number of copies to train on."""
+    """Documents of the final mix, with their rate and the number of copies to train on.
+
+    Columns of these names that the documents have already are replaced.
+    """
     rates = document_rates(docs, table(spark, sf_dir, "labels")).where("copies > 0")
     rates = staged(rates.select(F.col("doc_id").alias("_id"), "rate", "copies").dropDuplicates(["_id"]), "document_rates")
+    docs = docs.drop("rate", "copies")
     return docs.join(rates.hint("merge"), docs.doc_id.eqNullSafe(rates._id)).drop("_id")
 
 

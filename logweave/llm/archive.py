@@ -204,8 +204,9 @@ def look_up(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
                     last = key
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
+    # The keys are few bytes, but the reading follows the archives, so there is a task for each.
     keys = pages.select(F.col("page_id").cast("long"), "url").select(capture_key().alias("key"))
-    return keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(read, CAPTURES)
+    return keys.repartitionByRange(max(len(parts), 1), "key").sortWithinPartitions("key").mapInArrow(read, CAPTURES)
 
 
 def archived_captures(pages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logweave.llm.hashing import text_blocks
 from logweave.llm.near_duplicates import connected
 from logweave.llm.statistics import count_texts
-from logweave.llm.staging import staged
+from logweave.llm.staging import quoted, staged, with_row
 
 # A line is above the limit in at least LEAST_DOCUMENTS documents and 1 of LINE_SHARE of its source.
 LEAST_DOCUMENTS, LINE_SHARE = 10, 100
@@ -76,9 +76,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     kept: neither that nor depleted, which means that less than half of the words stand outside
     boilerplate lines. A null text has no words; documents without a source form one source.
     """
-    light = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"), "text")
-    kind = light.schema["row"].dataType.simpleString()
-    counted = light.mapInArrow(_counted, f"row {kind}, {COUNTS}, {LINES}")
+    light = documents.select(F.struct(*[quoted(c) for c in documents.columns if c != "text"]).alias("row"), "text")
+    counted = light.mapInArrow(_counted, with_row(light.schema["row"].dataType, f"{COUNTS}, {LINES}"))
     counted = staged(counted.withColumn("number", F.monotonically_increasing_id()), "line_counts")
     source = F.coalesce(F.col("row.source").cast("string"), F.lit("")).alias("source")
     placed = F.transform("lines", lambda l, i: F.struct(

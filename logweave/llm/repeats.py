@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.hashing import mix
+from logweave.llm.staging import quoted, with_row
 
 # Spans are settled in groups of at most this many rows within a task, to bound its memory.
 GROUP_ROWS = 2_000_000
@@ -141,9 +142,9 @@ RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 def packed(documents: DataFrame) -> DataFrame:
     """doc, mark, the other columns but the text as `row`, and the compressed text, to shuffle less."""
-    others = [c for c in documents.columns if c != "text"]
+    others = [quoted(c) for c in documents.columns if c != "text"]
     keyed = documents.select(document_key().alias("doc"), text_mark().alias("mark"), F.struct(*others).alias("row"), "text")
-    kind = keyed.schema["row"].dataType.simpleString()
+    kind = with_row(keyed.schema["row"].dataType, "packed binary", before="doc long, mark long")
 
     def pack(batches):
         for batch in batches:
@@ -151,7 +152,7 @@ def packed(documents: DataFrame) -> DataFrame:
             small = [zlib.compress(t.as_buffer(), 1) if t.is_valid else b"" for t in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(small, pa.binary())], names=["doc", "mark", "row", "packed"])
 
-    return keyed.mapInArrow(pack, f"doc long, mark long, row {kind}, packed binary")
+    return keyed.mapInArrow(pack, kind)
 
 
 def unpacked(column: pa.Array) -> Iterator[bytes]:
@@ -162,7 +163,7 @@ def unpacked(column: pa.Array) -> Iterator[bytes]:
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Packed documents without the spans' bytes: `row`, the remaining bytes as `kept`, and their figures."""
     joined = documents.join(spans.hint("merge"), "doc", "left").select("mark", "row", "packed", "spans")
-    out = f"row {documents.schema['row'].dataType.simpleString()}, kept binary, {RESULT}"
+    out = with_row(documents.schema["row"].dataType, f"kept binary, {RESULT}")
 
     def cut(batches):
         for batch in batches:

@@ -5,10 +5,22 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from logweave.workspace import new_run_dir
 
 
+def quoted(column: str) -> str:
+    """A column's name as Spark reads it whole, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def with_row(row: T.DataType, others: str, before: str = "") -> T.StructType:
+    """A schema of `row`, of any type and field names, between other columns given as text."""
+    ahead = T.StructType.fromDDL(before).fields if before else []
+    return T.StructType([*ahead, T.StructField("row", row), *T.StructType.fromDDL(others).fields])
+
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
