@@ -1,9 +1,10 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
-Markup is stripped into lines, one per block element, without the parts that their element, class
-or role names as boilerplate. Such a name is no proof: an element that holds most of the text stays. Text outside an article leaves empty lines. Sums of text length over a sliding window of lines
-surge where a body of text begins and dive to nothing where it ends; the largest such
-body is the main text.
+Markup is stripped into lines, one per block element, without navigation, forms, scripts and the like.
+Where the page marks its articles, they are the main text, all of them and whole. Elsewhere the text's
+distribution decides: the lengths of WINDOW successive lines, not counting links, are summed. Such sums
+surge where a body of text begins and dive where it ends, so menus and copyright lines stay outside.
+Short paragraphs between or beside those of a body, in the same element, belong to it.
 """
 
 from __future__ import annotations
@@ -11,127 +12,186 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 WINDOW = 3
+# Sums of text length over a window from which on it is a body of text. Pages with less text than
+# that take half of their largest sum.
+SURGE = 120
 
 # Elements that end a line of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section summary
 table tbody td tfoot th thead title tr ul""".split())
+# Blocks that hold other blocks, and are always closed.
+CONTAINERS = frozenset("article blockquote center details div dl fieldset figure form header main ol section table ul".split())
 # Elements that never hold main text.
 DROPPED = frozenset("""aside button canvas dialog footer iframe menu nav noscript object script select style svg
 template textarea title""".split())
-# Words in a class, id or role that name boilerplate.
-NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+# Words in a class, id or role that hint at boilerplate outside articles.
+HINTS = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
 popup promo promotion recommended related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Whole classes, ids or roles of reader comments, and of what else is set into articles.
+COMMENTS = frozenset("comments comment-list comments-area comment-section disqus disqus_thread".split())
+INSETS = COMMENTS | frozenset("ad ads advert advertisement newsletter promo related share sharing sidebar social sponsored subscribe".split())
 BODIES = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
-_NAME = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]+")
 
 
-class PageLines(HTMLParser):
-    """Lines of a page as (text, inside an article, numbers of the doubtful elements around it).
+class Element(NamedTuple):
+    """An open container. `clear` is false if it or one around it is doubtful; `body` is true in articles."""
+
+    number: int
+    tag: str
+    doubtful: bool
+    comments: bool
+    clear: bool
+    body: bool
+
+
+class Line(NamedTuple):
+    """Text of one block, its length outside links, and the containers around it, outermost first."""
+
+    text: str
+    weight: int
+    heading: bool
+    around: tuple[Element, ...]
+
+    @property
+    def parent(self) -> int:
+        return self.around[-1].number if self.around else -1
 
-    Elements are doubtful if only a name or a form marks them as boilerplate. An article counts 2
-    if it lies in no doubtful element, else 1.
-    """
+
+class PageLines(HTMLParser):
+    """Collects the lines of a page outside the elements that never hold main text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.bodies, self.inside = 0, 0
-        self.dropped, self.depth = "", 0
-        # Open doubtful elements: tag, depth of that tag, number, and bodies open before it.
-        self.doubtful: list[list] = []
+        self.linked, self.in_link, self.heading = 0, False, False
+        self.around: tuple[Element, ...] = ()
         self.numbered = 0
+        self.dropped, self.depth = "", 0
 
-    def _end_line(self) -> None:
+    def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip(" ")
+        if text:
+            self.lines.append(Line(text, max(0, len(text) - self.linked), self.heading, self.around))
         self.parts.clear()
-        if text and not self.dropped:
-            self.lines.append((text, self.inside if self.bodies else 0, tuple(d[2] for d in self.doubtful)))
+        self.linked, self.heading = 0, False
 
-    def _is_boilerplate(self, tag: str, attrs) -> bool:
-        if tag in DROPPED or (tag == "header" and not self.bodies):
+    def _is_dropped(self, tag: str, attrs, names: set[str], in_body: bool) -> bool:
+        if tag in DROPPED or (tag == "header" and not in_body):
             return True
-        return tag not in BODIES and tag not in ("html", "body") and any(
-            name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-
-    def _is_doubtful(self, tag: str, attrs) -> bool:
-        if tag in BODIES or tag in ("html", "body"):
+        if tag in BODIES or tag in ("html", "body", "p", "li"):
             return False
-        # The id of a heading or of an article's section is taken from its subject.
-        names = ("class", "role") if tag in HEADINGS or (tag == "section" and self.bodies) else ("class", "id", "role")
-        return tag == "form" or any(
-            name in names and value and not NAMES.isdisjoint(_NAME.findall(value.lower())) for name, value in attrs)
+        hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
+        return hidden or (in_body and tag in CONTAINERS and not INSETS.isdisjoint(names))
 
     def handle_starttag(self, tag, attrs):
+        if self.dropped:
+            self.depth += tag == self.dropped
+            return
         if tag in BLOCKS:
-            self._end_line()
+            self.end_line()
+            self.heading = tag in HEADINGS
         elif tag == "br":
             self.parts.append(" ")
-        if self.dropped:
-            self.depth += tag == self.dropped
-        elif tag not in VOID:
-            for element in self.doubtful:
-                element[1] += tag == element[0]
-            if self._is_boilerplate(tag, attrs):
-                if tag not in BLOCKS:
-                    self._end_line()
-                self.dropped, self.depth = tag, 1
-            elif self._is_doubtful(tag, attrs):
-                if tag not in BLOCKS:
-                    self._end_line()
-                self.doubtful.append([tag, 1, self.numbered, self.bodies])
-                self.numbered += 1
-            elif tag in BODIES:
-                if not self.bodies:
-                    self.inside = 1 if self.doubtful else 2
-                self.bodies += 1
+        if tag in VOID:
+            return
+        outer = self.around[-1] if self.around else Element(-1, "", False, False, True, False)
+        names = {word for name, value in attrs if value and name in ("class", "id", "role") for word in value.lower().split()}
+        if self._is_dropped(tag, attrs, names, outer.body):
+            self.dropped, self.depth = tag, 1
+        elif tag in CONTAINERS:
+            hinted = not outer.body and not HINTS.isdisjoint(_WORD.findall(" ".join(names)))
+            doubtful = tag not in BODIES and (tag == "form" or hinted)
+            # What lies in an article is as clear as the article.
+            clear = outer.clear and (outer.body or not doubtful)
+            self.around += (Element(self.numbered, tag, doubtful, not COMMENTS.isdisjoint(names), clear, outer.body or tag in BODIES),)
+            self.numbered += 1
+        elif tag == "a":
+            self.in_link = True
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in BLOCKS or tag == self.dropped or any(tag == d[0] and d[1] == 1 for d in self.doubtful):
-            self._end_line()
         if self.dropped:
             self.depth -= tag == self.dropped
-            if self.depth:
-                return
-            self.dropped = ""
-        elif tag in BODIES and self.bodies:
-            self.bodies -= 1
-        for element in self.doubtful:
-            element[1] -= tag == element[0]
-        closed = next((i for i, element in enumerate(self.doubtful) if not element[1]), None)
-        if closed is not None:
-            self.bodies = min(self.bodies, self.doubtful[closed][3])
-            del self.doubtful[closed:]
+            if not self.depth:
+                self.dropped = ""
+            return
+        if tag in BLOCKS:
+            self.end_line()
+        if tag in CONTAINERS:
+            at = next((i for i in range(len(self.around) - 1, -1, -1) if self.around[i].tag == tag), None)
+            self.around = self.around[:at]
+        elif tag == "a":
+            self.in_link = False
 
     def handle_data(self, data):
-        self.parts.append(data)
+        if not self.dropped:
+            self.parts.append(data)
+            if self.in_link:
+                self.linked += len(data)
+
+
+def _without_doubtful(lines: list[Line]) -> list[Line]:
+    """Lines less the doubtful elements, but for those that hold most of the text.
+
+    A form or a hint in a name is no proof: such an element may wrap the whole page. Reader comments
+    go even where they are longer than the text, if there is text beside them.
+    """
+    clear = [line for line in lines if line.around and line.around[-1].clear and line.around[-1].body]
+    held, total = Counter(), 0
+    for line in clear or lines:
+        total += len(line.text)
+        held.update({e.number: len(line.text) for e in line.around if e.doubtful})
+
+    def stays(e: Element) -> bool:
+        return not e.doubtful or (2 * held[e.number] > total and not (e.comments and total - held[e.number] >= SURGE))
 
+    return [line for line in lines if all(map(stays, line.around))]
 
-def _without_boilerplate(lines: list[tuple[str, int, tuple[int, ...]]]) -> list[tuple[str, bool]]:
-    """Lines as (text, inside an article), less the doubtful elements that hold at most half of the article's text."""
-    clear = any(inside == 2 for _, inside, _ in lines)
-    total, held = 0, Counter()
-    for text, inside, around in lines:
-        if inside == 2 or not clear:
-            total += len(text)
-            for number in around:
-                held[number] += len(text)
-    return [(text, inside > 0) for text, inside, around in lines if all(2 * held[n] > total for n in around)]
+
+def _in_bodies(lines: list[Line]) -> np.ndarray:
+    """Which lines lie in a body of text, by the surges and dives of text length."""
+    sizes = np.array([line.weight for line in lines], np.int64)
+    inside = np.zeros(len(lines), bool)
+    if not sizes.any():
+        return inside
+    sums = np.convolve(sizes, np.ones(WINDOW, np.int64))
+    # The larger of the windows that begin and that end at each line.
+    around = np.maximum(sums[WINDOW - 1 :], sums[: len(lines)])
+    limit = min(SURGE, around.max() / 2)
+    filled = np.concatenate([[False], around >= limit, [False]])
+    surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(filled[:-1] & ~filled[1:])
+    long = 2 * sizes >= limit
+    opens = long | np.array([line.heading and line.weight > 0 for line in lines])
+    for surge, dive in zip(surges, dives, strict=True):
+        # Windows reach over short lines on both sides of the body.
+        if long[surge:dive].any():
+            inside[surge + np.argmax(opens[surge:dive]) : dive - np.argmax(long[surge:dive][::-1])] = True
+    parents = {lines[i].parent for i in np.flatnonzero(inside)}
+    first, last = {}, {}
+    for i, line in enumerate(lines):
+        if line.parent in parents and (inside[i] or 2 * line.weight > len(line.text)):
+            first.setdefault(line.parent, i)
+            last[line.parent] = i
+    for parent, start in first.items():
+        inside[start : last[parent] + 1] = True
+    return inside
 
 
 def main_text(html: str | None) -> str:
@@ -139,20 +199,10 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    page._end_line()
-    lines = _without_boilerplate(page.lines)
-    # With an article on the page, text outside it weighs nothing.
-    marked = any(inside for _, inside in lines)
-    texts = [text if inside or not marked else "" for text, inside in lines]
-    sizes = np.array([len(t) for t in texts] + [0] * WINDOW)
-    if not sizes.any():
-        return ""
-    total = np.concatenate([[0], np.cumsum(sizes)])
-    ahead = total[WINDOW:] - total[:-WINDOW]
-    filled = np.concatenate([[False], (ahead > 0), [False]])
-    surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(filled[:-1] & ~filled[1:])
-    best = int(np.argmax(total[dives] - total[surges]))
-    return "\n".join(t for t in texts[surges[best] : dives[best]] if t)
+    page.end_line()
+    lines = _without_doubtful(page.lines)
+    marked = [line.text for line in lines if line.around and line.around[-1].body]
+    return "\n".join(marked or [line.text for line, inside in zip(lines, _in_bodies(lines), strict=True) if inside])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -67,6 +67,22 @@ def test_names_of_boilerplate_keep_article_text():
     assert main_text("<form><div class='has-sidebar'><p>Long enough text</p><div class='ad'>Buy</div></div></form>") == "Long enough text"
 
 
+def test_text_lengths_tell_the_body_of_unmarked_pages():
+    long = "The story of the old mill goes on for many words, so that only a body of text can be as long as this. "
+    menu, end = "<div>Home</div><div>About</div><div><a href=x>All of the many offers and news of this season</a></div>", "<div>© 2024 Example Company</div>"
+    told = f"<p>{long * 2}</p><p>Short.</p><ul><li>one<li>two<li>three<li>four</ul><p>{long}</p><p>The end.</p>"
+    want = "\n".join([(long * 2).strip(), "Short.", "one", "two", "three", "four", long.strip(), "The end."])
+    assert main_text(f"{menu}<div><h1>Mill</h1>{told}</div>{end}") == f"Mill\n{want}"
+    assert main_text(f"{menu}<div>{long * 2}</div><div>Mid</div><div>{long}</div>{end}") == f"{(long * 2).strip()}\nMid\n{long.strip()}"
+    assert main_text(f"<div><p>{long * 2}</p></div><div class='comments'><p>{long * 9}</p></div>") == (long * 2).strip()
+
+
+def test_articles_stay_whole():
+    inner = "<div class='share-price'>12.3</div><p class='notice'>Note</p><p>a<span class='ad'> b</span></p>"
+    assert main_text(f"<article>{inner}</article><p>1</p><p>2</p><p>3</p><article>Second</article>") == "12.3\nNote\na b\nSecond"
+    assert main_text(f"<article><p>Text</p><div class='comments'>{'Very nice. ' * 20}</div></article>") == "Text"
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(1, "http://a.example/x y", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, None), (4, "http://a.example/z", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
