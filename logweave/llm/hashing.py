@@ -2,11 +2,13 @@
 
 A block is a run of rows of an Arrow string column, seen as one byte array. The prefix sums
 `sum(code[b[j]] * BASE**j)` modulo 2**64 give the hash of any span from two look-ups, so
-spans of every length cost the same.
+spans of every length cost the same. Over a thousand codes, two that alternate in certain patterns
+cancel out in such a sum, so the content of long spans is digested instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +21,9 @@ MASK = (1 << 64) - 1
 # A longer text makes a block of its own.
 BLOCK_BYTES = 1 << 20
 
+# Spans of more codes than this are digested by `SpanHasher.contents`.
+LONG_SPAN = 256
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -54,6 +59,7 @@ class SpanHasher:
     """Hashes of any spans of a sequence of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray):
+        self.codes = codes
         self.powers, self.inverses = _tables(len(codes))
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * self.powers[: len(codes)], out=self.sums[1:])
@@ -62,6 +68,14 @@ class SpanHasher:
         """Hash of codes[start:end] for each pair of positions; equal spans have equal hashes."""
         return mix((self.sums[end] - self.sums[start]) * self.inverses[start])
 
+    def contents(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of each span, also safe for long ones. Best for spans that hardly overlap."""
+        found = self.spans(start, end)
+        for i in np.flatnonzero(end - start > LONG_SPAN):
+            digest = hashlib.blake2b(self.codes[start[i] : end[i]].tobytes(), digest_size=8).digest()
+            found[i] = int.from_bytes(digest, "little")
+        return found
+
     def runs(self, length: int) -> np.ndarray:
         """Hash of every run of `length` codes, by its start."""
         n = len(self.sums) - length
@@ -110,16 +124,16 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return _ASCII_LOWER[data]
 
 
-def words_of(block: Block, lower: bool = True) -> Words:
-    """White-space separated words of a block; with `lower`, A-Z count as a-z."""
+def words_of(block: Block, lower: bool = True, cuts: np.ndarray | None = None) -> Words:
+    """White-space separated words of a block; with `lower`, A-Z count as a-z. Words are also cut at the byte positions `cuts`."""
     data = lowered(block.data) if lower else block.data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     # The end of a text also ends a word when the next text starts with one.
-    joints = np.unique(block.ends[1:-1])
+    joints = np.unique(block.ends[1:-1] if cuts is None else np.concatenate([block.ends[1:-1], cuts]))
     joints = joints[inside[joints] & inside[joints + 1]]
     if len(joints):
         edges = np.sort(np.concatenate([edges, joints, joints]))
     starts, ends = edges[0::2], edges[1::2]
-    return Words(SpanHasher(BYTE_CODES[data]).spans(starts, ends), starts, ends, np.searchsorted(starts, block.ends))
+    return Words(SpanHasher(BYTE_CODES[data]).contents(starts, ends), starts, ends, np.searchsorted(starts, block.ends))

@@ -6,7 +6,7 @@ symbols. By the pigeonhole principle, two signatures that differ in at most
 once per left-out symbol, and such pairs always share an index key. Candidate links are confirmed
 on the full shingle sets.
 
-Documents with equal sets are one class from the start. In an index bucket, members are compared
+Documents with equal sets, told by a 128-bit digest of all their shingles, are one class from the start. In an index bucket, members are compared
 with a pivot: first with the member that meets most others, then with pivots drawn from other
 components. That joins most of each group cheaply. The members of buckets that still span several
 components are then joined exactly: two linked sets always share one of their rarest shingles, so
@@ -15,6 +15,8 @@ only members of different components that do are compared.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,11 +72,11 @@ def _described(length: int):
             shingles, sets, keys = [], [], []
             for _, found in shingle_sets(batch, length):
                 shingles.append(len(found))
-                sets.append(mix(found).sum(dtype=np.uint64) if len(found) else np.uint64(0))
+                sets.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 keys.append(index_keys(signature(found)).view(np.int64) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(shingles, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_hash", "keys"])
+                [batch.column("doc_id"), pa.array(shingles, pa.int64()), pa.array(sets, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "keys"])
 
     return rows
 
@@ -152,10 +154,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     which form their own component and are kept. Rows that repeat an id share its component.
     """
     described = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _described(shingle_words), "doc_id long, n_shingles long, set_hash long, keys array<long>"), "signatures")
+        _described(shingle_words), "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures")
     known = described.where("doc_id is not null and n_shingles > 0")
     # Equal sets form a class under its smallest id.
-    classes = known.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("size"),
+    classes = known.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("size"),
                                                           F.min("keys").alias("keys"))
     entries = classes.select("member", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -168,9 +170,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     for seed in range(ROUNDS):
         found = _joined(found, _across(_open_buckets(buckets, found), seed), sets)
     found = _joined(found, _rare_pairs(_open_buckets(buckets, found), sets), sets)
-    copies = known.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("member")).join(found, "member", "left")
-    groups = copies.select("set_hash", "n_shingles", F.coalesce("component", "member").alias("component_id"))
-    out = described.join(groups, ["set_hash", "n_shingles"], "left")
+    copies = known.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("member")).join(found, "member", "left")
+    groups = copies.select("digest", "n_shingles", F.coalesce("component", "member").alias("component_id"))
+    out = described.join(groups, ["digest", "n_shingles"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return out.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -79,9 +79,9 @@ def _lines(block: Block, words: Words, text: np.ndarray) -> Lines:
     after = np.searchsorted(at, words.starts[first])
     start = np.maximum(block.ends[owner], np.append(at, -1)[after - 1] + 1)
     end = np.minimum(block.ends[owner + 1], np.append(at, len(block.data))[after])
-    raw = SpanHasher(BYTE_CODES[block.data]).spans(start, end)
-    plain = SpanHasher(BYTE_CODES[lowered(block.data)]).spans(words.starts, words.ends)
-    return Lines(owner, first, last, SpanHasher(plain).spans(first, last), again(owner, raw)[1])
+    raw = SpanHasher(BYTE_CODES[block.data]).contents(start, end)
+    plain = SpanHasher(BYTE_CODES[lowered(block.data)]).contents(words.starts, words.ends)
+    return Lines(owner, first, last, SpanHasher(plain).contents(first, last), again(owner, raw)[1])
 
 
 def count_texts(block: Block) -> TextCounts:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from logweave.llm.line_frequency import judge_documents
 from logweave.llm.near_duplicates import near_duplicate_groups
 from logweave.llm.sentence_repeats import remove_repeated_sentences
 from logweave.llm.suffix_repeats import repeat_digest
@@ -84,6 +85,16 @@ def test_links_within_a_family_of_related_texts_are_all_found(spark):
     assert got == {i: i - i % 2 for i in range(500)}
 
 
+def test_long_words_of_two_letters_differ(spark):
+    # In such a pattern and its mirror image, the terms of polynomial hashes modulo 2**64 cancel out.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, [(1, word), (2, other), (3, word)]), 2).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
+    lines = spark.createDataFrame([(1, f"{word}\n{other}\n{word}", "s")], "doc_id long, text string, source string")
+    assert judge_documents(lines).first().n_dup_lines == 1
+
+
 def test_texts_with_scattered_edits_stay_apart_by_default(spark):
     edited = [f"edit{i}" if i % 30 == 15 else w for i, w in enumerate(WORDS[:300])]
     rows = [(1, " ".join(WORDS[:300])), (2, " ".join(edited)), (3, " ".join(WORDS[:299])), (4, "two words"), (5, "two words")]
