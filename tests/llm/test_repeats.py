@@ -57,6 +57,14 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
     assert got == {1: passage, 2: "", 3: "Before it.  After it."}
 
 
+def test_runs_have_several_sentences_in_any_script(spark):
+    lone = " ".join(WORDS[:25]) + "."
+    chinese = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(15)) + "。" + "".join(chr(0x5E00 + i * 41 % 4000) for i in range(12)) + "！"
+    rows = [(1, f"One. {lone} Two."), (2, f"Three. {lone} Four."), (3, f"始。{chinese}"), (4, f"前文。{chinese}后文。"), (5, f"{lone} {lone}"), (6, f"{lone} {lone}")]
+    got = {r.doc_id: r.text for r in remove_repeated_sentences(frame(spark, rows)).collect()}
+    assert got == {**dict(rows), 4: "前文。后文。", 6: ""}
+
+
 def test_groups_are_those_of_all_pairs(spark):
     got = near_duplicate_groups(frame(spark, TEXTS), 2).collect()
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got}
