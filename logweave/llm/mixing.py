@@ -2,12 +2,15 @@
 
 A classifier learnt from a table of labels gives each document the probabilities of its
 domains: toxic, low_quality or clean. Document rates, the expected number of copies of each
-document in the mix, then minimise by projected gradient steps
+document in the mix, then minimise with rate >= 0
 
-    |expected domain tokens - targets|**2 + EASE * sum(tokens * (rate - 1)**2)    with rate >= 0
+    |expected domain tokens - targets|**2 + EASE * sum(tokens * (rate - 1)**2)
 
-where the first term is measured relative to how far the documents can move each domain. Every
-step is one distributed sum of a few numbers; the rates follow from the list of these sums.
+where both terms are relative to the size of the mix and of the collection. The second one keeps
+documents that hardly disturb a target. The gradient is the same mix of few numbers for every
+document, so each projected gradient step moves one pull per domain, and a document's rate is
+max(0, 1 - its probabilities * pulls). The classifier gives a bounded number of different
+probabilities; tokens are summed by them once, and the steps run on these sums.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ LABELLED = 20_000
 STANDARD_ERRORS = 4
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
-EASE, STEPS, ENOUGH = 1e-3, 40, 1e-4
+EASE = 3e-3
+# Each step tries the whole gradient, its half, and so on; the last one gains less than FLAT of the cost.
+SCALES, FLAT = 0.5 ** np.arange(12), 1e-5
 WORD_BINS, TOP_WORDS, EVIDENCE_BINS = 1 << 16, 3, 256
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -94,32 +99,60 @@ def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(F.broadcast(known), documents.doc_id == known._id).select("text", "quality", "toxic")
 
 
-def _rates(share: np.ndarray, pulls: list[np.ndarray]) -> np.ndarray:
-    """Document rates after the given steps, from the documents' domain probabilities."""
-    rate = np.ones(len(share))
-    for pull in pulls:
-        rate = np.maximum(0, rate - share @ pull - EASE * (rate - 1))
-    return rate
+def _rates(share: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Document rates from the documents' domain probabilities."""
+    return np.maximum(0, 1 - share @ pull)
 
 
-def _tokens(posteriors: DataFrame, pulls: list[np.ndarray]) -> np.ndarray:
-    """Expected tokens of each domain, and the matrix of how the rates move them."""
+def _shares(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("domains").flatten().to_numpy().reshape(-1, len(DOMAINS))
 
-    def total(batch):
-        tokens, share = batch.column("n_words").to_numpy(), batch.column("domains").flatten().to_numpy()
-        share = share.reshape(-1, len(DOMAINS))
-        rate = _rates(share, pulls)
-        return np.concatenate([(tokens * rate) @ share, ((share * tokens[:, None]).T @ share).ravel()])
 
-    found = quality.summed(posteriors.select("n_words", "domains"), total)
-    return np.zeros(len(DOMAINS) * (len(DOMAINS) + 1)) if found is None else found
+def _outcomes(tokens: DataFrame, pulls: np.ndarray) -> np.ndarray:
+    """For each row of `pulls`: expected tokens of each domain, what the rates depart from 1, and how the pulls move the tokens."""
+
+    def total(batch):
+        n, share = batch.column("n_words").to_numpy(), _shares(batch)
+        out = []
+        for pull in pulls:
+            rate = _rates(share, pull)
+            moved = share * (n * (rate > 0))[:, None]
+            out.append(np.concatenate([(n * rate) @ share, [n @ (rate - 1) ** 2], (moved.T @ share).ravel()]))
+        return np.concatenate(out)
+
+    found = quality.summed(tokens, total)
+    return np.zeros((len(pulls), len(DOMAINS) * (len(DOMAINS) + 1) + 1)) if found is None else found.reshape(len(pulls), -1)
+
+
+def _fitted_pull(tokens: DataFrame, weight: np.ndarray) -> np.ndarray:
+    """The pulls of least cost for domain shares in proportion to `weight`."""
+    n, main = len(DOMAINS), int(np.argmax(weight))
+    pull = np.zeros(n)
+    now = _outcomes(tokens, pull[None])[0]
+    goal, held = weight * now[main] / weight[main], now[:n].sum()
+    if not goal.any():
+        return pull
+    ease = EASE * goal.sum() ** 2 / held
+
+    def cost(rows):
+        return ((rows[:, :n] - goal) ** 2).sum(axis=1) / goal.sum() ** 2 + EASE * rows[:, n] / held
+
+    while True:
+        step = np.linalg.solve(now[n + 1 :].reshape(n, n) + ease * np.eye(n), now[:n] - goal - ease * pull)
+        tried = pull + SCALES[:, None] * step
+        found = _outcomes(tokens, tried)
+        best = int(np.argmin(cost(found)))
+        if cost(found)[best] >= cost(now[None])[0] * (1 - FLAT):
+            return pull
+        pull, now = tried[best], found[best]
 
 
 def document_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
     """doc_id, n_words, the domain probabilities, rate and copies for every document.
 
     `labels` has doc_id, quality and toxic; `targets` gives each domain's share of all tokens.
-    The mix holds as many tokens as its most plentiful target domain can fill without repeating.
+    The mix holds as many tokens as its most plentiful target domain can fill without repeating; if
+    nothing can belong to that domain, all rates are 1. `mix_shares` tells how well the targets are met.
     `copies` rounds the rate up or down by a hash of doc_id, the same in every run and right on
     average, but for rates from one half to one: these always give one copy, so that rounding
     drops no document that mostly belongs to the mix. Texts without words have no tokens; null
@@ -136,23 +169,22 @@ def document_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str
 
     posteriors = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         judge, "doc_id long, n_words long, domains array<double>"), "domains")
-    weight = np.array([targets[d] for d in DOMAINS])
-    found = _tokens(posteriors, [])
-    held, moves = found[: len(DOMAINS)], found[len(DOMAINS) :].reshape(len(DOMAINS), -1)
-    main = int(np.argmax(weight))
-    goal = weight * held[main] / weight[main]
-    inverse = np.linalg.pinv(moves + 1e-9 * np.eye(len(DOMAINS)) * max(held.sum(), 1))
-    pulls: list[np.ndarray] = []
-    while len(pulls) < STEPS and np.abs(held - goal).sum() > ENOUGH * goal.sum():
-        pulls.append(inverse @ (held - goal))
-        held = _tokens(posteriors, pulls)[: len(DOMAINS)]
+    tokens = staged(posteriors.groupBy("domains").agg(F.sum("n_words").alias("n_words")), "domain_tokens")
+    pull = _fitted_pull(tokens, np.array([targets[d] for d in DOMAINS], float))
 
     def rate(batches):
         for batch in batches:
-            share = batch.column("domains").flatten().to_numpy().reshape(-1, len(DOMAINS))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(share, pulls))], names=[*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_shares(batch), pull))], names=[*batch.schema.names, "rate"])
 
     rated = posteriors.mapInArrow(rate, "doc_id long, n_words long, domains array<double>, rate double")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return rated.select("doc_id", "n_words", *[F.col("domains")[i].alias(d) for i, d in enumerate(DOMAINS)],
                         "rate", F.greatest(F.floor(F.col("rate") + draw), (F.col("rate") >= 0.5).cast("long")).alias("copies"))
+
+
+def mix_shares(rates: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
+    """Each domain with its target share and its expected share of the tokens that `document_rates` gives."""
+    sums = rates.agg(*[F.sum(F.col("n_words") * F.col("rate") * F.col(d)).alias(d) for d in DOMAINS])
+    total = sum(F.col(d) for d in DOMAINS)
+    rows = [F.struct(F.lit(d).alias("domain"), F.lit(float(targets[d])).alias("target"), (F.col(d) / total).alias("share")) for d in DOMAINS]
+    return sums.select(F.inline(F.array(*rows)))

@@ -5,7 +5,7 @@ from logweave.llm.chat import read_back, reply_examples
 from logweave.llm.decontaminate import find_contamination
 from logweave.llm.line_frequency import judge_documents
 from logweave.llm.main_text import main_text
-from logweave.llm.mixing import document_rates
+from logweave.llm.mixing import document_rates, mix_shares
 from logweave.llm.quality import quality_scores
 
 # All texts, pages and chats are made up for the tests.
@@ -108,7 +108,10 @@ def test_held_out_quality_and_mix(spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(180)] + [(501, None, None)], "doc_id long, quality int, toxic int")
     held = [r for r in quality_scores(docs, labels).collect() if r.held_out and r.doc_id != 500]
     assert len(held) > 20 and all(r.predicted == int(r.doc_id % 3 > 0) for r in held)
-    rates = document_rates(docs, labels, {"clean": 0.9, "low_quality": 0.1, "toxic": 0.0}).collect()
+    targets = {"clean": 0.9, "low_quality": 0.1, "toxic": 0.0}
+    mix = document_rates(docs, labels, targets)
+    assert all(abs(r.share - r.target) < 0.02 for r in mix_shares(mix, targets).collect())
+    rates = mix.collect()
     tokens = {name: sum(r.n_words * r.rate * r[name] for r in rates) for name in ("clean", "low_quality")}
     assert len(rates) == len(rows) and abs(tokens["clean"] / sum(tokens.values()) - 0.9) < 0.02
     assert all(r.copies >= 1 for r in rates if r.rate >= 0.5) and all(abs(r.copies - r.rate) <= 1 for r in rates)
