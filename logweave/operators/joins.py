@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.common import first_by_order
+from logweave.workspace import stored
+
+# Pairs that a composite-key join makes of one key in a single task. A key with
+# more has its rows dealt over several tasks.
+PAIRS_PER_TASK = 2_000_000
 
 # Output columns of the person-salary join: the salary record, the person
 # record, then the log positions of both.
@@ -378,6 +383,46 @@ def _null_safe(left_alias: str, right_alias: str, left_keys: Sequence[str], righ
     return cond
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]) -> DataFrame:
+    """Keys (`_key0`, ...) with more than PAIRS_PER_TASK pairs, each with an id and the size of its grid.
+
+    The left rows of a key are dealt over `_rows` rows of the grid, the right ones over `_cols` columns,
+    so that a cell has about PAIRS_PER_TASK pairs and neither side is copied more often than needed.
+    """
+    names = [f"_key{i}" for i in range(len(left_keys))]
+    m = left.select(*[F.col(k).alias(n) for k, n in zip(left_keys, names)]).groupBy(*names).agg(F.count(F.lit(1)).alias("_m"))
+    n = right.select(*[F.col(k).alias(n) for k, n in zip(right_keys, names)]).groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    share = F.col("_m") * F.col("_n") / PAIRS_PER_TASK
+    rows = F.ceil(F.least(F.col("_m") / math.sqrt(PAIRS_PER_TASK), share))
+    hot = m.alias("m").join(n.alias("n"), _null_safe("m", "n", names, names)).where(share > 1)
+    return hot.select(*[F.col(f"m.{k}") for k in names], F.monotonically_increasing_id().alias("_hot"),
+                      rows.alias("_rows"), F.ceil(share / rows).alias("_cols"))
+
+
+def _dealt(side: DataFrame, keys: Sequence[str], hot: DataFrame, spread: str) -> DataFrame:
+    """The rows of hot keys, dealt evenly over the `spread` (`_rows` or `_cols`) of their key's grid.
+
+    They are stored, so that a repeated task finds each row in the same place.
+    """
+    names = [f"_key{i}" for i in range(len(keys))]
+    found = side.alias("s").join(hot.alias("h"), _null_safe("s", "h", keys, names))
+    place = F.pmod(F.monotonically_increasing_id(), F.col(f"h.{spread}")).alias("_place")
+    return stored(found.select("s.*", "h._hot", "h._rows", "h._cols", place), "hot_key_rows")
+
+
+def _join_hot(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
+              hot: DataFrame, cells: int) -> DataFrame:
+    """All pairs of the hot keys' rows (sides `l` and `r`), each made in one cell of its key's grid."""
+    l = _dealt(left, left_keys, hot, "_rows")
+    r = _dealt(right, right_keys, hot, "_cols")
+    across = F.transform(F.sequence(F.lit(0), F.col("_cols") - 1), lambda i: F.col("_place") * F.col("_cols") + i)
+    down = F.transform(F.sequence(F.lit(0), F.col("_rows") - 1), lambda i: i * F.col("_cols") + F.col("_place"))
+    # A given number of partitions is kept; by their few bytes, cells would be put together again.
+    l = l.withColumn("_cell", F.explode(across)).repartition(cells, "_hot", "_cell").alias("l")
+    r = r.withColumn("_cell", F.explode(down)).repartition(cells, "_hot", "_cell").alias("r")
+    return l.join(r, (F.col("l._hot") == F.col("r._hot")) & (F.col("l._cell") == F.col("r._cell")))
+
+
 def left_join_composite(
     left: DataFrame,
     right: DataFrame,
@@ -399,6 +444,10 @@ def left_join_composite(
     join; the join is then built as an inner join (whose skewed partitions
     AQE splits on either side) plus the left rows whose key has no right
     row at all, found by an anti join against the right side's distinct keys.
+
+    Few rows can still make many pairs, which AQE does not see. So the pairs of
+    each key are counted first, and keys with more than PAIRS_PER_TASK are
+    joined apart, over as many tasks as their pairs need.
     """
     l = left.alias("l")
     left_out = [F.col(f"l.{c}").alias(c) for c in left.columns]
@@ -411,9 +460,16 @@ def left_join_composite(
             *[F.col(f"r.{c}").alias(c) for c in right_cols],
         )
     r = right.select(*right_keys, *[c for c in right_cols if c not in right_keys]).alias("r")
-    matched = l.join(r, _null_safe("l", "r", left_keys, right_keys), "inner").select(
-        *left_out, F.lit(True).alias(flag), *[F.col(f"r.{c}").alias(c) for c in right_cols]
-    )
+    pair_out = [*left_out, F.lit(True).alias(flag), *[F.col(f"r.{c}").alias(c) for c in right_cols]]
+    hot = stored(_hot_keys(left, right, left_keys, right_keys), "hot_keys")
+    cells = hot.agg(F.sum(F.col("_rows") * F.col("_cols"))).first()[0]
+    if cells:
+        cold = l.join(hot.alias("h"), _null_safe("l", "h", left_keys, [f"_key{i}" for i in range(len(left_keys))]), "left_anti")
+        matched = cold.join(r, _null_safe("l", "r", left_keys, right_keys), "inner").select(*pair_out).unionByName(
+            _join_hot(left, r, left_keys, right_keys, hot, cells).select(*pair_out)
+        )
+    else:
+        matched = l.join(r, _null_safe("l", "r", left_keys, right_keys), "inner").select(*pair_out)
     keys = right.select(*right_keys).distinct().alias("k")
     types = dict(right.dtypes)
     unmatched = l.join(keys, _null_safe("l", "k", left_keys, right_keys), "left_anti").select(

@@ -48,6 +48,20 @@ def test_left_join_keeps_every_match(spark):
     assert out.count() == 2 * 4 + 1
 
 
+def test_a_key_with_many_pairs_is_joined_in_several_tasks(spark):
+    n = 3000
+    ids = spark.range(n + 2).withColumn("key", F.when(F.col("id") >= n, F.col("id").cast("string")))
+    p = ids.select("key", F.lit(1).alias("version"), F.col("id").alias("person"))
+    v = ids.where(f"id <= {n}").select("key", F.lit(1).alias("version"), F.col("id").alias("vehicle"))
+    out = joins.left_join_composite(p, v, ["key", "version"], ["key", "version"], ["vehicle"])
+    tasks = out.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.sum(F.xxhash64("person", "vehicle").cast("decimal(38,0)")).alias("digest")
+    ).collect()
+    assert sum(t.rows for t in tasks) == n * n + 2 and max(t.rows for t in tasks) < n * n / 2
+    pairs = spark.range(n).crossJoin(spark.range(n).toDF("vehicle")).union(spark.createDataFrame([(n, n), (n + 1, None)], "id long, vehicle long"))
+    assert sum(t.digest for t in tasks) == pairs.agg(F.sum(F.xxhash64("id", "vehicle").cast("decimal(38,0)"))).first()[0]
+
+
 def test_null_key_parts_match_and_absent_differs_from_all_null(spark):
     p = people(spark, [("a", 1, 1, None), ("b", 2, None, None), ("c", 3, 7, "9")])
     v = vehicles(spark, [("x", 1, None), (None, None, None)])
