@@ -17,6 +17,7 @@ from logweave.plans.archive import audit_event_table
 from logweave.plans.tables import log_batch
 from logweave.sinks.delivery import FolderReceiver, deliver_part, deliver_rows
 from logweave.sources.log import stream_archived_log
+from logweave.streaming import deliveries
 from logweave.streaming.deliveries import append_new, load_deliveries, read_archive
 from logweave.streaming.gap_watch import open_gaps, watch_gaps
 from logweave.streaming.runner import SinkPaths, run_to_end
@@ -88,6 +89,38 @@ def test_a_broken_load_is_completed(spark, run_dir):
     assert read_archive(spark, archive).count() == 40
 
 
+@pytest.mark.parametrize("most", [deliveries.MOST_BROADCAST, 0])
+def test_overlapping_deliveries_are_stored_once(spark, run_dir, monkeypatch, most):
+    monkeypatch.setattr(deliveries, "MOST_BROADCAST", most)
+    rnd = random.Random(7)
+    rows = [("t", o % 2, o, b"v%d" % o, None, rnd.randrange(4 * 86400)) for o in range(200)]
+    archive, want = f"{run_dir}/archive", {}
+    spark.createDataFrame([], deliveries.ARCHIVE_SCHEMA).write.parquet(archive)
+    # Each batch brings two deliveries, and some records of an earlier time for the first time.
+    for days in ((0, 1), (2, 3)):
+        parts = []
+        for day in days:
+            held = [r for r in rows if (day - 1) * 86400 <= r[5] < (day + 1) * 86400 and (r[2] % 9 or day % 2)]
+            date = dt.date(2026, 3, 2 + day)
+            for r in held:
+                want.setdefault(r[2], (r[1], r[3], date))
+            parts.append(log_rows(spark, held + held[::5]).withColumn("delivered_on", F.lit(date)))
+        append_new(parts[0].unionByName(parts[1]), archive)
+    got = Counter((r.offset, r.partition, bytes(r.value), r.loaded_on) for r in read_archive(spark, archive).collect())
+    assert got == Counter((o, *w) for o, w in want.items())
+
+
+def test_new_records_are_stored_without_a_shuffle(spark, run_dir):
+    def together(df, place):
+        return {frozenset(r.offsets) for r in df.groupBy(place).agg(F.collect_set("offset").alias("offsets")).collect()}
+
+    spark.createDataFrame([], deliveries.ARCHIVE_SCHEMA).write.parquet(f"{run_dir}/archive")
+    batch = log_rows(spark, [("t", 0, o, b"v") for o in range(300)]).withColumn("delivered_on", F.lit(dt.date(2026, 3, 2))).coalesce(3)
+    append_new(batch, f"{run_dir}/archive")
+    # Each task stores the records that it read.
+    assert together(read_archive(spark, f"{run_dir}/archive"), F.input_file_name()) == together(batch, F.spark_partition_id())
+
+
 def test_late_records_correct_reported_gaps(spark, run_dir):
     rnd = random.Random(4)
     held = [("t", p, o, b"v", None, rnd.randrange(10**6)) for p in range(2) for o in range(60) if rnd.random() < 0.6]
